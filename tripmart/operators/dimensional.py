@@ -31,69 +31,97 @@ _ROLE_SHIFT = 1 << 62
 STAR_TABLES = ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim", "fact_table"]
 
 
-def first_seen_dimension(rows: DataFrame, value_col: str, key_col: str,
-                         order_col: str = ORDINAL) -> DataFrame:
-    """One row per distinct value (NULL included) with a dense first-seen key."""
-    firsts = rows.groupBy(value_col).agg(F.min(order_col).alias("_first"))
-    return sequence_ids(firsts, "_first", key_col, start=1).select(key_col, value_col)
-
-
-def payment_dim(rows: DataFrame, labels: dict | None = None) -> DataFrame:
-    dim = first_seen_dimension(rows, "payment_type", "payment_key")
-    return dim.withColumn(
-        "payment_name", decode_labels("payment_type", labels or PAYMENT_LABELS, "bigint")
-    )
-
-
-def vendor_dim(rows: DataFrame, labels: dict | None = None) -> DataFrame:
-    dim = first_seen_dimension(rows, "VendorID", "vendor_key")
-    return dim.withColumn("vendor_name", decode_labels("VendorID", labels or VENDOR_LABELS, "bigint"))
-
-
-def rate_dim(rows: DataFrame, labels: dict | None = None) -> DataFrame:
-    """Rate codes compared as numbers (doubles), so 1.5 is a code of its own."""
-    dim = first_seen_dimension(rows, "RatecodeID", "rate_code_key")
-    return dim.withColumn("rate_name", decode_labels("RatecodeID", labels or RATE_LABELS, "double"))
-
-
-def datetime_dim(rows: DataFrame, ts_col: str = "tpep_pickup_datetime") -> DataFrame:
+# Surrogate key and natural value column of each dimension.
+DIMENSION_SPECS = {
+    "payment_dim": ("payment_key", "payment_type"),
+    "datetime_dim": ("datetime_key", "tpep_pickup_datetime"),
+    "location_dim": ("location_key", "location_id"),
+    "vendor_dim": ("vendor_key", "VendorID"),
+    "rate_dim": ("rate_code_key", "RatecodeID"),
+}
+
+
+def first_seen_candidates(rows: DataFrame, name: str, order_col: str = ORDINAL) -> DataFrame:
+    """Distinct natural values of dimension ``name`` with their first-seen order
+    value ``_first`` (the smallest ordinal; for locations, pickups come first)."""
+    if name == "location_dim":
+        roles = rows.select(
+            F.posexplode(F.array(F.col("PULocationID"), F.col("DOLocationID")))
+            .alias("_role", "location_id"),
+            F.col(order_col),
+        )
+        firsts = roles.groupBy("location_id").agg(
+            F.min(F.struct(F.col("_role"), F.col(order_col))).alias("_m")
+        )
+        return firsts.select(
+            "location_id",
+            (F.col("_m._role").cast("bigint") * F.lit(_ROLE_SHIFT) + F.col(f"_m.{order_col}"))
+            .alias("_first"),
+        )
+    value = DIMENSION_SPECS[name][1]
+    return rows.groupBy(value).agg(F.min(order_col).alias("_first"))
+
+
+def decorate_dimension(name: str, keyed: DataFrame) -> DataFrame:
+    """Final columns of a numbered dimension: labels or calendar parts added."""
+    key, value = DIMENSION_SPECS[name]
+    if name == "payment_dim":
+        return keyed.select(key, value, decode_labels(value, PAYMENT_LABELS, "bigint").alias("payment_name"))
+    if name == "vendor_dim":
+        return keyed.select(key, value, decode_labels(value, VENDOR_LABELS, "bigint").alias("vendor_name"))
+    if name == "rate_dim":
+        # Rate codes are compared as numbers (doubles), so 1.5 is a code of its own.
+        return keyed.select(key, value, decode_labels(value, RATE_LABELS, "double").alias("rate_name"))
+    if name == "datetime_dim":
+        parts = calendar_parts(value)
+        return keyed.select(key, value, *[parts[p].alias(p) for p in
+                                          ["year", "month", "day", "hour", "minute", "weekday", "quarter"]])
+    return keyed.select(key, value)
+
+
+def build_dimension(rows: DataFrame, name: str, start: int = 1,
+                    existing: DataFrame | None = None, order_col: str = ORDINAL) -> DataFrame:
+    """Dimension ``name`` from cleansed rows: values numbered start, start+1, ...
+    in first-seen order. With ``existing``, only values absent from it are
+    numbered (NULL matching NULL), so existing keys never change."""
+    key, value = DIMENSION_SPECS[name]
+    candidates = first_seen_candidates(rows, name, order_col)
+    if existing is not None:
+        known = existing.select(F.col(value).alias("_known")).distinct()
+        candidates = candidates.join(
+            known, candidates[value].eqNullSafe(known["_known"]), "left_anti"
+        )
+    keyed = sequence_ids(candidates, "_first", key, start=start)
+    return decorate_dimension(name, keyed)
+
+
+def payment_dim(rows: DataFrame) -> DataFrame:
+    return build_dimension(rows, "payment_dim")
+
+
+def vendor_dim(rows: DataFrame) -> DataFrame:
+    return build_dimension(rows, "vendor_dim")
+
+
+def rate_dim(rows: DataFrame) -> DataFrame:
+    return build_dimension(rows, "rate_dim")
+
+
+def datetime_dim(rows: DataFrame) -> DataFrame:
     """One row per distinct pickup timestamp, untruncated, with calendar parts."""
-    dim = first_seen_dimension(rows, ts_col, "datetime_key")
-    return dim.withColumns(calendar_parts(ts_col)).select(
-        "datetime_key", ts_col, "year", "month", "day", "hour", "minute", "weekday", "quarter"
-    )
+    return build_dimension(rows, "datetime_dim")
 
 
-def location_dim(rows: DataFrame, pickup_col: str = "PULocationID",
-                 dropoff_col: str = "DOLocationID", order_col: str = ORDINAL) -> DataFrame:
+def location_dim(rows: DataFrame) -> DataFrame:
     """One dimension for both roles: every pickup id first (by first appearance
     as a pickup), then ids seen only as dropoffs (by first appearance as one)."""
-    roles = rows.select(
-        F.posexplode(F.array(F.col(pickup_col), F.col(dropoff_col))).alias("_role", "location_id"),
-        F.col(order_col),
-    )
-    firsts = roles.groupBy("location_id").agg(
-        F.min(F.struct(F.col("_role"), F.col(order_col))).alias("_m")
-    )
-    ordered = firsts.select(
-        "location_id",
-        (F.col("_m._role").cast("bigint") * F.lit(_ROLE_SHIFT) + F.col(f"_m.{order_col}"))
-        .alias("_first"),
-    )
-    return sequence_ids(ordered, "_first", "location_key", start=1).select(
-        "location_key", "location_id"
-    )
+    return build_dimension(rows, "location_dim")
 
 
 def build_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     """The five dimensions of the trip star, from cleansed rows with an ordinal."""
-    return {
-        "payment_dim": payment_dim(rows),
-        "datetime_dim": datetime_dim(rows),
-        "location_dim": location_dim(rows),
-        "vendor_dim": vendor_dim(rows),
-        "rate_dim": rate_dim(rows),
-    }
+    return {name: build_dimension(rows, name) for name in
+            ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim"]}
 
 
 def attach_key(rows: DataFrame, dim: DataFrame, natural: str, key: str,

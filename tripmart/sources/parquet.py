@@ -26,14 +26,15 @@ MAX_BROADCAST_FILES = 200_000
 _NANOS_CONF = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def _open_parquet(spark: SparkSession, path: str) -> DataFrame:
+def _open_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """spark.read.parquet with a clear error for a missing path.
 
     Nanosecond timestamps, which pandas can write, are not readable as
     timestamps by Spark; they are read as longs and converted by the caller.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(*paths)
         _ = df.schema  # resolve the schema now so a bad path fails here
         return df
     except AnalysisException as err:
@@ -42,7 +43,7 @@ def _open_parquet(spark: SparkSession, path: str) -> DataFrame:
             raise FileNotFoundError(f"input path not found: {path}") from err
         if "TIMESTAMP(NANOS" in message or "Illegal Parquet type" in message:
             spark.conf.set(_NANOS_CONF, "true")
-            return spark.read.parquet(path)
+            return spark.read.parquet(*paths)
         raise
 
 
@@ -87,7 +88,7 @@ def _conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
     return df.select(*exprs)
 
 
-def read_trips(spark: SparkSession, path: str, ordinal: bool = True) -> DataFrame:
+def read_trips(spark: SparkSession, path: str | list[str], ordinal: bool = True) -> DataFrame:
     """Read monthly trip Parquet files: the trip columns in their canonical
     types, NaN turned into NULL, and (optionally) the input-order ordinal first.
 
@@ -102,7 +103,7 @@ def read_trips(spark: SparkSession, path: str, ordinal: bool = True) -> DataFram
     return nan_as_null_columns(_conform(raw, cols))
 
 
-def read_table(spark: SparkSession, path: str, ordinal: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str | list[str], ordinal: bool = False) -> DataFrame:
     """Read any Parquet table with every column as stored and NaN turned into NULL."""
     raw = _open_parquet(spark, path)
     if ordinal:
@@ -110,6 +111,11 @@ def read_table(spark: SparkSession, path: str, ordinal: bool = False) -> DataFra
     return nan_as_null_columns(raw)
 
 
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files behind ``path`` (a file, folder or glob), sorted by name."""
+    return sorted(_open_parquet(spark, path).inputFiles())
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables stored as ``<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
