@@ -141,30 +141,35 @@ FACT_COLUMNS = ["vendor_key", "datetime_key", "payment_key", "pickup_location_ke
                 "dropoff_location_key", *FACT_MEASURES, "rate_code_key"]
 
 
+# Fact key columns: (key column, dimension, natural column, dimension's natural column).
+FACT_KEYS = [
+    ("vendor_key", "vendor_dim", "VendorID", "VendorID"),
+    ("datetime_key", "datetime_dim", "tpep_pickup_datetime", "tpep_pickup_datetime"),
+    ("payment_key", "payment_dim", "payment_type", "payment_type"),
+    ("pickup_location_key", "location_dim", "PULocationID", "location_id"),
+    ("dropoff_location_key", "location_dim", "DOLocationID", "location_id"),
+    ("rate_code_key", "rate_dim", "RatecodeID", "RatecodeID"),
+]
+
+
 def fact_table(rows: DataFrame, dims: dict[str, DataFrame],
                small: set[str] | None = None) -> DataFrame:
     """One fact row per cleansed row: surrogate keys and five measures.
 
-    ``small`` names the dimensions whose size has been checked and which may
-    be broadcast; the others are joined with a shuffle (and adaptive
-    execution may still broadcast them if they turn out small).
+    Keys are attached for the dimensions in ``dims`` (all five for the full
+    star). ``small`` names the dimensions whose size has been checked and
+    which may be broadcast; the others are joined with a shuffle (and
+    adaptive execution may still broadcast them if they turn out small).
     """
     small = small or set()
-    out = attach_key(rows, dims["vendor_dim"], "VendorID", "vendor_key",
-                     broadcast="vendor_dim" in small)
-    out = attach_key(out, dims["datetime_dim"], "tpep_pickup_datetime", "datetime_key",
-                     broadcast="datetime_dim" in small)
-    out = attach_key(out, dims["payment_dim"], "payment_type", "payment_key",
-                     broadcast="payment_dim" in small)
-    out = attach_key(out, dims["location_dim"], "PULocationID", "location_key",
-                     dim_natural="location_id", alias="pickup_location_key",
-                     broadcast="location_dim" in small)
-    out = attach_key(out, dims["location_dim"], "DOLocationID", "location_key",
-                     dim_natural="location_id", alias="dropoff_location_key",
-                     broadcast="location_dim" in small)
-    out = attach_key(out, dims["rate_dim"], "RatecodeID", "rate_code_key",
-                     broadcast="rate_dim" in small)
-    return out.select(*FACT_COLUMNS)
+    out = rows
+    for key, dim_name, natural, dim_natural in FACT_KEYS:
+        if dim_name not in dims:
+            continue
+        dim_key = DIMENSION_SPECS[dim_name][0]
+        out = attach_key(out, dims[dim_name], natural, dim_key, dim_natural=dim_natural,
+                         alias=key, broadcast=dim_name in small)
+    return out.select(*[c for c in FACT_COLUMNS if c in out.columns])
 
 
 @dataclass

@@ -218,6 +218,10 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01,
 
     With ``approximate``, distinct values are estimated with HyperLogLog++
     (relative standard deviation ``rsd``) and no sample is taken.
+
+    Exact distinct counts run as their own aggregation: mixed with the other
+    measures, Spark's distinct rewrite would copy every other measure's inputs
+    once per column.
     """
     fields = [f for f in df.schema.fields if not f.name.startswith("_")]
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -226,25 +230,35 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01,
         aggs.append(F.count_if(c.isNull()).alias(f"z{i}"))
         if approximate:
             aggs.append(F.approx_count_distinct(c, rsd).alias(f"u{i}"))
+        elif order_col in df.columns:
+            aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col(order_col))).alias(f"s{i}"))
         else:
-            aggs.append(F.count_distinct(c).alias(f"u{i}"))
-            if order_col in df.columns:
-                aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col(order_col))).alias(f"s{i}"))
-            else:
-                aggs.append(F.first(c, ignorenulls=True).alias(f"s{i}"))
-    agg = df.agg(*aggs)
+            aggs.append(F.first(c, ignorenulls=True).alias(f"s{i}"))
+    measures = df.agg(*aggs)
     structs = []
     for i, f in enumerate(fields):
-        parts = [F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("dtype"),
+        parts = [F.lit(i).alias("_pos"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("dtype"),
                  F.col(f"z{i}").cast("bigint").alias("null_count"),
                  _null_pct(F.col(f"z{i}"), F.col("_rows")).alias("null_pct")]
         if approximate:
             parts.append(F.col(f"u{i}").cast("double").alias("approx_unique_count"))
         else:
-            parts += [F.col(f"u{i}").cast("bigint").alias("unique_count"),
-                      F.col(f"s{i}").cast("string").alias("sample_value")]
+            parts.append(F.col(f"s{i}").cast("string").alias("sample_value"))
         structs.append(F.struct(*parts))
-    return _rows_of_structs(agg, structs)
+    per_column = _rows_of_structs(measures, structs)
+    if approximate:
+        return per_column.orderBy("_pos").drop("_pos")
+    distinct = _rows_of_structs(
+        df.agg(*[F.count_distinct(F.col(f.name)).alias(f"u{i}") for i, f in enumerate(fields)]),
+        [F.struct(F.lit(f.name).alias("column_name"), F.col(f"u{i}").cast("bigint").alias("unique_count"))
+         for i, f in enumerate(fields)],
+    )
+    # Both sides hold one row per column.
+    joined = per_column.join(F.broadcast(distinct), "column_name")
+    return joined.orderBy("_pos").select(
+        "column_name", "dtype", "null_count", "null_pct", "unique_count", "sample_value"
+    )
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:

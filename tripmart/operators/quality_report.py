@@ -122,24 +122,34 @@ def cleaned_from_groups(groups: DataFrame, rules: list[Rule] | None = None,
 
 
 def profile_from_groups(groups: DataFrame, order_col: str = ORDINAL) -> DataFrame:
-    """Column profile of the original rows, computed from the grouped table."""
+    """Column profile of the original rows, computed from the grouped table.
+
+    Distinct counts are their own aggregation (see ``profiling.column_profile``).
+    """
     fields = [f for f in groups.schema.fields if not f.name.startswith("_")]
     c = F.col(COPIES)
     aggs = [F.coalesce(F.sum(c), F.lit(0)).alias("_rows")]
     for i, f in enumerate(fields):
         v = F.col(f.name)
-        aggs += [F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).alias(f"z{i}"),
-                 F.count_distinct(v).alias(f"u{i}")]
+        aggs.append(F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).alias(f"z{i}"))
         if order_col in groups.columns:
             aggs.append(F.min_by(v, F.when(v.isNotNull(), F.col(order_col))).alias(f"s{i}"))
         else:
             aggs.append(F.first(v, ignorenulls=True).alias(f"s{i}"))
-    agg = groups.agg(*aggs)
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("dtype"),
+    per_column = groups.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pos"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("dtype"),
                  F.col(f"z{i}").cast("bigint").alias("null_count"),
                  ratio_rounded(F.col(f"z{i}"), F.col("_rows"), places=2, factor=100).alias("null_pct"),
-                 F.col(f"u{i}").cast("bigint").alias("unique_count"),
                  F.col(f"s{i}").cast("string").alias("sample_value"))
         for i, f in enumerate(fields)
     ])))
+    distinct = groups.agg(*[F.count_distinct(F.col(f.name)).alias(f"u{i}")
+                            for i, f in enumerate(fields)]).select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"u{i}").cast("bigint").alias("unique_count"))
+        for i, f in enumerate(fields)
+    ])))
+    joined = per_column.join(F.broadcast(distinct), "column_name")
+    return joined.orderBy("_pos").select(
+        "column_name", "dtype", "null_count", "null_pct", "unique_count", "sample_value"
+    )

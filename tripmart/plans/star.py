@@ -27,8 +27,13 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
-                       write_fact: bool = False, only: list[str] | None = None) -> Star:
-    """Dimensions (written under ``workdir``) and fact from materialised cleansed rows."""
+                       write_fact: bool = False, only: list[str] | None = None,
+                       with_fact: bool = True) -> Star:
+    """Dimensions (written under ``workdir``) and fact from materialised cleansed rows.
+
+    ``only`` limits the build to the named dimensions; the fact then carries
+    only their keys (plus the measures).
+    """
     dims: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
     small: set[str] = set()
@@ -39,7 +44,7 @@ def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
         dims[name] = materialize(spark, dim, paths[name])
         if dims[name].count() <= SMALL_DIMENSION_ROWS:
             small.add(name)
-    fact = fact_table(cleansed, dims, small) if only is None else None
+    fact = fact_table(cleansed, dims, small) if with_fact else None
     if write_fact and fact is not None:
         paths["fact_table"] = f"{workdir}/fact_table"
         fact = materialize(spark, fact, paths["fact_table"])
@@ -48,15 +53,15 @@ def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
 
 def build_star(spark: SparkSession, trips: DataFrame, workdir: str,
                policy: str = "pipeline", write_fact: bool = False,
-               only: list[str] | None = None) -> Star:
+               only: list[str] | None = None, with_fact: bool = True) -> Star:
     """Cleanse ``trips`` (with its ordinal) under ``policy`` and build the star.
 
     Intermediate and output tables go under ``workdir``. The fact table stays
     lazy unless ``write_fact`` is set. ``only`` limits the build to the named
-    dimensions (and then no fact is built).
+    dimensions, and the fact to their keys; ``with_fact=False`` skips the fact.
     """
     cleansed = materialize(spark, cleanse(trips, policy), f"{workdir}/cleansed")
-    star = star_from_cleansed(spark, cleansed, workdir, write_fact, only)
+    star = star_from_cleansed(spark, cleansed, workdir, write_fact, only, with_fact)
     star.paths["cleansed"] = f"{workdir}/cleansed"
     return star
 

@@ -25,9 +25,9 @@ def trips_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str, policy: str = "pipeline", name: str = "star",
-          write_fact: bool = False, only: list[str] | None = None):
+          write_fact: bool = False, only: list[str] | None = None, with_fact: bool = True):
     return build_star(spark, trips_of(spark, folder), scratch_path(spark, name), policy,
-                      write_fact=write_fact, only=only)
+                      write_fact=write_fact, only=only, with_fact=with_fact)
 
 
 def star_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def publish_star(spark: SparkSession, folder: str, namespace: str = "trip_star")
 
 
 def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return _star(spark, folder, "pipeline", name, only=[name]).dims[name]
+    return _star(spark, folder, "pipeline", name, only=[name], with_fact=False).dims[name]
 
 
 def payment_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,33 +84,39 @@ def star_trip_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed rows (``pipeline``) numbered 0, 1, 2, ... in input order."""
-    star = _star(spark, folder, "pipeline", "trip_ids", only=[])
+    star = _star(spark, folder, "pipeline", "trip_ids", only=[], with_fact=False)
     numbered = sequence_ids(star.cleansed, ORDINAL, "trip_id", start=0)
     return numbered.select("trip_id", *TRIP_COLUMN_NAMES)
 
 
 def revenue_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.revenue_by_hour_weekday(_star(spark, folder, name="q_hour_weekday"))
+    star = _star(spark, folder, name="q_hour_weekday", only=["datetime_dim"])
+    return analytics.revenue_by_hour_weekday(star)
 
 
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.payment_breakdown(_star(spark, folder, name="q_payment"))
+    return analytics.payment_breakdown(_star(spark, folder, name="q_payment", only=["payment_dim"]))
 
 
 def top_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_pickup_locations(_star(spark, folder, name="q_top_pickup"))
+    star = _star(spark, folder, name="q_top_pickup", only=["location_dim"])
+    return analytics.top_pickup_locations(star)
 
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_revenue_trend(_star(spark, folder, name="q_monthly"))
+    star = _star(spark, folder, name="q_monthly", only=["datetime_dim"])
+    return analytics.monthly_revenue_trend(star)
 
 
 def vendor_rank_by_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.vendor_rank_by_rate(_star(spark, folder, name="q_vendor_rate"))
+    star = _star(spark, folder, name="q_vendor_rate", only=["vendor_dim", "rate_dim"])
+    return analytics.vendor_rank_by_rate(star)
 
 
 def fact_quality_check(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.fact_quality_check(_star(spark, folder, name="q_fact_quality").fact)
+    # The check reads only measures, which the fact copies from the cleansed rows.
+    star = _star(spark, folder, name="q_fact_quality", only=[])
+    return analytics.fact_quality_check(star.fact)
 
 
 # Natural value of each dimension, as the column that holds it.
