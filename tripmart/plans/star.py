@@ -80,7 +80,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace:
     stored at ``location/<name>``, otherwise in the warehouse. Row counts are
     read back from the written tables.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    if location:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     counts = []
     for name in order or list(tables):
         qualified = f"`{namespace}`.`{name}`"

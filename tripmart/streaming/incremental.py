@@ -6,12 +6,18 @@ number (``<root>/<table>/batch=<n>``):
 * ``seen``: the distinct cleansed rows first seen in each batch, so a row
   identical to any earlier row is dropped even when it came in another file;
 * ``payment_dim`` ... ``rate_dim``: dimension rows added by each batch;
+* ``keys``: the highest key of each dimension after each batch;
 * ``fact_table``: fact rows added by each batch;
 * ``quality``: each batch's anomaly counts, for the running spot check.
 
 Batch ``n`` reads only state from batches below ``n`` and overwrites its own
 partitions, so replaying a batch after a failure gives the same result and
 never duplicates rows.
+
+The two tables that grow with the data, ``seen`` and ``datetime_dim``, are
+also partitioned by pickup date. Identical rows share a pickup date, so a
+batch compares itself only with the history of the dates it contains, not
+with the whole history.
 """
 
 from __future__ import annotations
@@ -22,8 +28,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rounding import ratio_rounded
 from tripmart.operators.cleansing import cleanse, data_columns
-from tripmart.operators.dimensional import DIMENSION_SPECS, build_dimension, fact_table
-from tripmart.schema import ORDINAL
+from tripmart.operators.dimensional import build_dimension, fact_table
+
+PICKUP = "tpep_pickup_datetime"
+DATE_PART = "pickup_date"
+# State tables partitioned by pickup date as well as by batch.
+BY_DATE = {"seen", "datetime_dim"}
 
 DIMENSIONS = ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim"]
 
@@ -49,19 +59,39 @@ class IncrementalStar:
                 return None
             raise
 
-    def _before(self, table: str, batch: int) -> DataFrame | None:
+    def _before(self, table: str, batch: int, dates: list | None = None) -> DataFrame | None:
+        """State of ``table`` from batches before ``batch`` (only the given
+        pickup dates for date-partitioned tables)."""
         df = self._read(table)
-        return None if df is None else df.filter(F.col("batch") < batch).drop("batch")
+        if df is None:
+            return None
+        df = df.filter(F.col("batch") < batch)
+        if table in BY_DATE and dates is not None:
+            df = df.filter(F.col(DATE_PART).isin(dates))
+        return df.drop("batch", DATE_PART)
 
     def _write(self, df: DataFrame, table: str, batch: int) -> DataFrame:
         path = f"{self.root}/{table}/batch={batch}"
+        if table in BY_DATE:
+            df.withColumn(DATE_PART, F.to_date(PICKUP)).write.mode("overwrite") \
+                .partitionBy(DATE_PART).parquet(path)
+            return self.spark.read.parquet(path).drop(DATE_PART)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _top_key(self, name: str, batch: int) -> int:
+        keys = self._before("keys", batch)
+        if keys is None:
+            return 0
+        top = keys.filter(F.col("dimension") == name).agg(F.max("max_key")).first()[0]
+        return int(top or 0)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Fold one batch of raw trip rows (with a globally increasing ordinal) in."""
         cleansed = cleanse(rows, "pipeline")
-        seen = self._before("seen", batch)
+        # The batch's pickup dates: at most one row per calendar day.
+        dates = [r[0] for r in cleansed.select(F.to_date(PICKUP)).distinct().collect()]
+        seen = self._before("seen", batch, dates)
         if seen is not None:
             cols = data_columns(cleansed)
             cleansed = cleansed.join(seen.select(*cols), cols, "left_anti")
@@ -69,23 +99,22 @@ class IncrementalStar:
 
         dims: dict[str, DataFrame] = {}
         small: set[str] = set()
+        tops = []
         for name in DIMENSIONS:
-            key = DIMENSION_SPECS[name][0]
-            existing = self._before(name, batch)
-            start = 1
-            if existing is not None:
-                top = existing.agg(F.max(key)).first()[0]
-                start = 1 + (top or 0)
+            existing = self._before(name, batch, dates)
+            start = 1 + self._top_key(name, batch)
             added = self._write(build_dimension(new_rows, name, start, existing), name, batch)
+            tops.append((name, start - 1 + added.count()))
             dims[name] = added if existing is None else existing.unionByName(added)
             if dims[name].count() <= SMALL_DIMENSION_ROWS:
                 small.add(name)
+        self._write(self.spark.createDataFrame(tops, "dimension string, max_key bigint"), "keys", batch)
         fact = self._write(fact_table(new_rows, dims, small), "fact_table", batch)
         self._write(batch_quality_counts(fact), "quality", batch)
 
     def dimension(self, name: str) -> DataFrame:
         df = self._read(name)
-        return df.drop("batch") if df is not None else None
+        return df.drop("batch", DATE_PART) if df is not None else None
 
     def fact(self) -> DataFrame:
         return self._read("fact_table").drop("batch")
@@ -119,4 +148,4 @@ def quality_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["IncrementalStar", "ORDINAL", "batch_quality_counts", "quality_from_counts"]
+__all__ = ["IncrementalStar", "batch_quality_counts", "quality_from_counts"]
