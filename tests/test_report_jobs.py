@@ -68,3 +68,9 @@ def test_quality_report_writes_outputs(spark, sf_small, tmp_path):
 def test_missing_input_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="not found"):
         R.trip_report(spark, str(tmp_path / "nowhere"))
+
+
+def test_csv_quality_report_matches_sql(spark, sf_medium):
+    actual = spark_rows(R.csv_quality_report(spark, sf_medium))
+    expected = duck_views(sf_medium).execute(S.CSV_QUALITY_REPORT_SQL).fetchall()
+    assert_same_rows(actual, expected)

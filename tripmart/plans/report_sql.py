@@ -1,13 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report, ingest and export jobs."""
 
-from tripmart.plans.quality_sql import (
-    RULES,
-    TRIPS_CTE,
-    _ALL_PRESENT,
-    _ANY_VIOLATION,
-    _REQUIRED_PRESENT,
-    _TRIP_NAMES,
-)
+from tripmart.plans.quality_sql import RULES, TRIPS_CTE, _ANY_VIOLATION, _REQUIRED_PRESENT
 from tripmart.schema import TRIP_COLUMNS
 
 # Audited cleansed rows (a) over trips with NaN read as NULL (t).
@@ -47,7 +40,9 @@ def _pct(part: str, whole: str, places: int) -> str:
             f"// (2 * {whole}) AS DOUBLE) / {10**places} END")
 
 
-QUALITY_REPORT_SQL = TRIPS_CTE + f"""
+def _quality_report_sql(source_cte: str) -> str:
+    """The 24 report rows over the rows ``t`` defined by ``source_cte``."""
+    return source_cte + f"""
 , d AS (SELECT DISTINCT * FROM t),
 m AS (
   SELECT (SELECT COUNT(*) FROM t) AS n,
@@ -62,10 +57,10 @@ UNION ALL SELECT 'shape', 'columns', 19.0 FROM f
 UNION ALL SELECT 'duplicates', 'exact_duplicate_rows', CAST(n - nd AS DOUBLE) FROM f
 UNION ALL SELECT 'duplicates', 'exact_duplicate_pct', {_pct("n - nd", "n", 3)} FROM f
 """ + "".join(
-    f"UNION ALL SELECT '{name}', 'violation_count', CAST(v_{name} AS DOUBLE) FROM f\n"
-    f"UNION ALL SELECT '{name}', 'violation_pct', {_pct(f'v_{name}', 'n', 3)} FROM f\n"
-    for name, _ in RULES
-) + f"""
+        f"UNION ALL SELECT '{name}', 'violation_count', CAST(v_{name} AS DOUBLE) FROM f\n"
+        f"UNION ALL SELECT '{name}', 'violation_pct', {_pct(f'v_{name}', 'n', 3)} FROM f\n"
+        for name, _ in RULES
+    ) + f"""
 UNION ALL SELECT 'cleansing', 'starting_rows', CAST(n AS DOUBLE) FROM f
 UNION ALL SELECT 'cleansing', 'duplicates_removed', CAST(n - nd AS DOUBLE) FROM f
 UNION ALL SELECT 'cleansing', 'null_rows_removed', CAST(nulls AS DOUBLE) FROM f
@@ -77,6 +72,9 @@ UNION ALL SELECT 'cleansing', 'pct_rows_retained', 100.0 - {_pct("n - final", "n
 """
 
 
+QUALITY_REPORT_SQL = _quality_report_sql(TRIPS_CTE)
+
+
 def _field(name: str, type_name: str) -> tuple[str, str]:
     """(parsed value, acceptable) SQL for one text column of trip_text."""
     text = f"regexp_replace(CAST({name} AS VARCHAR), '^\\s+|\\s+$', '', 'g')"
@@ -107,6 +105,12 @@ CSV_REJECTED_COUNT_SQL = (
     "SELECT COUNT(*) FROM trip_text WHERE NOT (" + " AND ".join(ok for _, _, ok in _PARSED) + ")"
 )
 
-__all__ = ["CSV_REJECTED_COUNT_SQL", "CSV_TRIP_INGEST_SQL", "PARQUET_TO_CSV_EXPORT_SQL",
-           "QUALITY_REPORT_SQL", "REVENUE_PIVOT_SQL", "TRIP_REPORT_SQL", "_ALL_PRESENT",
-           "_TRIP_NAMES"]
+CSV_QUALITY_REPORT_SQL = _quality_report_sql(
+    "WITH t AS (" + CSV_TRIP_INGEST_SQL + ")\n"
+) + (
+    "UNION ALL SELECT 'ingest', 'input_rows', CAST(COUNT(*) AS DOUBLE) FROM trip_text\n"
+    "UNION ALL SELECT 'ingest', 'rejected_rows', CAST((" + CSV_REJECTED_COUNT_SQL + ") AS DOUBLE)\n"
+)
+
+__all__ = ["CSV_QUALITY_REPORT_SQL", "CSV_REJECTED_COUNT_SQL", "CSV_TRIP_INGEST_SQL",
+           "PARQUET_TO_CSV_EXPORT_SQL", "QUALITY_REPORT_SQL", "REVENUE_PIVOT_SQL", "TRIP_REPORT_SQL"]
