@@ -74,3 +74,22 @@ def test_csv_quality_report_matches_sql(spark, sf_medium):
     actual = spark_rows(R.csv_quality_report(spark, sf_medium))
     expected = duck_views(sf_medium).execute(S.CSV_QUALITY_REPORT_SQL).fetchall()
     assert_same_rows(actual, expected)
+
+
+def test_csv_round_trip_keeps_input_order(spark, sf_small, tmp_path):
+    """Rows exported to several CSV files come back with ordinals in file order."""
+    import pandas as pd
+
+    from tripmart.sources.parquet import read_trips
+    from tripmart.sources.text import read_trip_text
+
+    out = str(tmp_path / "csv")
+    R.export_csv(read_trips(spark, os.path.join(sf_small, "trips.parquet"), ordinal=False)
+                 .repartition(4), out)
+    parts = sorted(glob.glob(f"{out}/part-*.csv"))
+    assert len(parts) > 1
+    expected = pd.concat([pd.read_csv(p, dtype=str, keep_default_na=False) for p in parts],
+                         ignore_index=True)
+    got = read_trip_text(spark, out, ordinal=True).orderBy("_row_ord").toPandas()
+    assert got["_row_ord"].tolist() == list(range(len(expected)))
+    assert got["tpep_pickup_datetime"].tolist() == expected["tpep_pickup_datetime"].tolist()

@@ -82,9 +82,9 @@ def _source_frame(spark: SparkSession, path: str, quarantine_path: str | None):
     CSV is read with type inference."""
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, ordinal=True), None
-    text = read_trip_text(spark, path)
+    text = read_trip_text(spark, path, ordinal=True)
     if set(TRIP_COLUMN_NAMES) <= set(text.columns):
-        result = ingest_trip_text(spark, text, quarantine_path or f"{path}.quarantine")
+        result = ingest_trip_text(spark, text, quarantine_path or f"{path}.quarantine", keep=[ORDINAL])
         return result.accepted, result.counts
     return spark.read.option("header", True).option("inferSchema", True).csv(path), None
 

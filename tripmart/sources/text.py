@@ -10,11 +10,16 @@ whole and kept, raw, with the name of its first failing column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schema import TRIP_COLUMNS
+from tripmart.schema import ORDINAL, TRIP_COLUMNS
+from tripmart.sources.parquet import read_table
+
+# The split offsets (one row per file split) are broadcast when the input has
+# at most this many files; otherwise they are joined with a shuffle.
+MAX_BROADCAST_TEXT_FILES = 10_000
 
 # Accepted text forms, one per target type (ASCII digits only).
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -82,10 +87,34 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col(REJECT_COLUMN).isNotNull()).select(*raw, REJECT_COLUMN)
 
 
-def read_trip_text(spark: SparkSession, path: str) -> DataFrame:
+def with_text_ordinal(df: DataFrame, name: str = ORDINAL) -> DataFrame:
+    """Gap-free input-order ordinal for a freshly read CSV frame.
+
+    CSV has no row index. Each file split is read in order by one task, so
+    within a split ``monotonically_increasing_id`` grows with the row
+    position; splits are ordered by (file path, byte offset). The splits'
+    row counts (one row per split) give each split's offset.
+    """
+    cols = df.columns
+    scan = df.select(*cols, F.input_file_name().alias("_file"),
+                     F.input_file_block_start().alias("_blk"),
+                     F.monotonically_increasing_id().alias("_mid"))
+    splits = scan.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    before = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_blk", "_m0",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if len(df.inputFiles()) <= MAX_BROADCAST_TEXT_FILES:
+        offsets = F.broadcast(offsets)
+    joined = scan.join(offsets, ["_file", "_blk"])
+    return joined.select((F.col("_off") + F.col("_mid") - F.col("_m0")).cast("bigint").alias(name), *cols)
+
+
+def read_trip_text(spark: SparkSession, path: str, ordinal: bool = False) -> DataFrame:
     """The feed as text: Parquet of strings, or CSV with a header read without
-    type inference (every column a string, empty fields NULL)."""
+    type inference (every column a string, empty fields NULL); optionally with
+    the input-order ordinal first."""
     if path.rstrip("/").endswith(".parquet"):
-        df = spark.read.parquet(path)
-        return df.select(*[F.col(c).cast("string") for c in df.columns])
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = read_table(spark, path, ordinal=ordinal)
+        return df.select(*[F.col(c) if c == ORDINAL else F.col(c).cast("string") for c in df.columns])
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return with_text_ordinal(df) if ordinal else df
