@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest, cleansing and profiling jobs.
+"""Expected-result SQL (DuckDB dialect) for the ingest, cleansing and profiling jobs.
 
 Used by the tests to check the Spark jobs. Each statement reads the raw
 tables; NaN is read as NULL first, as the Spark sources do.

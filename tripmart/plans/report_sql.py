@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report, ingest and export jobs."""
+"""Expected-result SQL (DuckDB dialect) for the report, ingest and export jobs."""
 
 from tripmart.plans.quality_sql import RULES, TRIPS_CTE, _ANY_VIOLATION, _REQUIRED_PRESENT
 from tripmart.schema import TRIP_COLUMNS

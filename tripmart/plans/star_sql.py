@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star queries, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the star queries, used to test them.
 
 Each statement reads the raw ``trips`` table and states the query's result
 directly, without surrogate keys: the star queries only group by natural
