@@ -25,6 +25,7 @@ CASES = [
     ("lineitem_summary_statistics", Q.lineitem_summary_statistics,
      S.LINEITEM_SUMMARY_STATISTICS_SQL, False),
     ("payment_type_counts", Q.payment_type_counts, S.PAYMENT_TYPE_COUNTS_SQL, True),
+    ("violations_by_vendor_zone", Q.violations_by_vendor_zone, S.VIOLATIONS_BY_VENDOR_ZONE_SQL, False),
 ]
 
 

@@ -291,8 +291,21 @@ def violation_summary(df: DataFrame, rules=None) -> DataFrame:
     ])
 
 
+def violations_by_group(df: DataFrame, keys: list[str], rules=None) -> DataFrame:
+    """Rows, rows breaking each applicable rule, and rows breaking any rule,
+    per group of ``keys`` (one aggregation with a map-side combine, so a hot
+    group is reduced before the shuffle)."""
+    flags = rule_flags(df, rules)
+    any_bad = reduce(lambda a, b: a | b, list(flags.values()), F.lit(False))
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trip_rows"),
+        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
+        F.count_if(any_bad).alias("any_violation_rows"),
+    )
+
+
 __all__ = [
     "approx_summary_statistics", "column_profile", "duplicate_summary", "exact_quantiles",
     "null_counts", "numeric_columns", "schema_info", "summary_statistics",
-    "table_shape", "value_counts", "violation_summary",
+    "table_shape", "value_counts", "violation_summary", "violations_by_group",
 ]

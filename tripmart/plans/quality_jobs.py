@@ -135,3 +135,8 @@ def first_rows_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFram
     """The first ``n`` complete trip rows in input order (a top-n, not a full sort)."""
     complete = cleansing.drop_incomplete(_trips(spark, folder, ordinal=True))
     return complete.orderBy(ORDINAL).limit(n).select(*TRIP_COLUMN_NAMES)
+
+
+def violations_by_vendor_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trip rows and rule breakers per meter vendor and pickup zone."""
+    return profiling.violations_by_group(_trips(spark, folder), ["VendorID", "PULocationID"])

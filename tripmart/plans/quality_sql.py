@@ -164,3 +164,11 @@ SELECT payment_type, CAST(COUNT(*) AS BIGINT) AS count FROM t
 WHERE {_ALL_PRESENT}
 GROUP BY payment_type ORDER BY count DESC, payment_type
 """
+
+VIOLATIONS_BY_VENDOR_ZONE_SQL = TRIPS_CTE + (
+    "SELECT VendorID, PULocationID, CAST(COUNT(*) AS BIGINT) AS trip_rows, "
+    + ", ".join(f"CAST(COUNT(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT) AS {name}"
+                for name, cond in RULES)
+    + f", CAST(COUNT(*) FILTER (WHERE {_ANY_VIOLATION}) AS BIGINT) AS any_violation_rows"
+    + " FROM t GROUP BY VendorID, PULocationID"
+)
