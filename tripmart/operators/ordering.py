@@ -23,8 +23,12 @@ def sequence_ids(df: DataFrame, order_col: str, name: str, start: int = 0,
 
     ``order_col`` must be a non-negative integral column whose values are
     unique among the rows (an input ordinal, or a first-seen ordinal).
+    ``width`` must be a power of two; buckets are exact bit shifts.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("bigint"))
+    shift = width.bit_length() - 1
+    if width <= 0 or 1 << shift != width:
+        raise ValueError("bucket width must be a power of two")
+    bucketed = df.withColumn("_bucket", F.shiftright(F.col(order_col).cast("bigint"), shift))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
