@@ -87,3 +87,22 @@ def test_stream_survives_restart_and_matches_batch(spark, sf_small, tmp_path):
                "RatecodeID", *FACT_MEASURES]
     assert_same_rows(spark_rows(view.select(*natural)), spark_rows(batch.cleansed.select(*natural)))
     assert_same_rows(spark_rows(streamed.quality()), spark_rows(fact_quality_check(batch.fact)))
+
+
+def test_merging_the_same_files_again_adds_nothing(spark, sf_small, tmp_path):
+    from tripmart.sources.parquet import table_files
+    from tripmart.streaming.incremental import IncrementalStar
+
+    staging = tmp_path / "files"
+    staging.mkdir()
+    files = _split_files(sf_small, str(staging), 2)
+    star = IncrementalStar(spark, str(tmp_path / "state"))
+    stream_jobs.merge_files(spark, star, files[:1], 0)
+    stream_jobs.merge_files(spark, star, files[1:], 1)
+    before = spark_rows(stream_jobs.dimension_rows(star))
+    stream_jobs.merge_files(spark, star, files[1:], 2)
+    assert_same_rows(spark_rows(stream_jobs.dimension_rows(star)), before)
+    assert star.fact().count() == spark.read.parquet(f"{tmp_path}/state/fact_table/batch=0").count() \
+        + spark.read.parquet(f"{tmp_path}/state/fact_table/batch=1").count()
+    names = [os.path.basename(f) for f in table_files(spark, str(staging / "trips*.parquet"))]
+    assert names == sorted(os.path.basename(f) for f in files)

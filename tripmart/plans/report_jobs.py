@@ -162,10 +162,13 @@ def csv_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the CSV-exported feed; rejected rows go to a quarantine."""
+    """Typed rows of the CSV-exported feed; rejected rows go to a quarantine and
+    the input, accepted and rejected row counts to ``counts``."""
     out = scratch_path(spark, "csv_trip_ingest")
     text = read_trip_text(spark, table_path(folder, "trip_text"))
-    return ingest_trip_text(spark, text, f"{out}/quarantine").accepted
+    result = ingest_trip_text(spark, text, f"{out}/quarantine")
+    result.counts.write.mode("overwrite").parquet(f"{out}/counts")
+    return result.accepted
 
 
 def parquet_to_csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Incremental star maintenance and the Structured Streaming loader."""

@@ -73,9 +73,10 @@ class IncrementalStar:
     def _write(self, df: DataFrame, table: str, batch: int) -> DataFrame:
         path = f"{self.root}/{table}/batch={batch}"
         if table in BY_DATE:
-            df.withColumn(DATE_PART, F.to_date(PICKUP)).write.mode("overwrite") \
-                .partitionBy(DATE_PART).parquet(path)
-            return self.spark.read.parquet(path).drop(DATE_PART)
+            dated = df.withColumn(DATE_PART, F.to_date(PICKUP))
+            dated.write.mode("overwrite").partitionBy(DATE_PART).parquet(path)
+            # With the schema given, a batch that wrote no rows reads back empty.
+            return self.spark.read.schema(dated.schema).parquet(path).drop(DATE_PART)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
