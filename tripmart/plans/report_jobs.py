@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmart.operators import quality_report as qr
 from tripmart.operators.cleansing import applicable_rules, audited_cleanse
@@ -21,7 +20,14 @@ from tripmart.operators.reporting import (
     revenue_pivot_long,
     with_pickup_hour,
 )
-from tripmart.plans.star import materialize
+from tripmart.sources.sinks import (
+    export_csv,
+    materialize,
+    read_csv_typed,
+    write_json_document,
+    write_parquet,
+    write_small_csv,
+)
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES, TRIP_COLUMNS
 from tripmart.session import scratch_path
 from tripmart.sources.parquet import read_table, read_trips, table_path
@@ -42,7 +48,7 @@ def ingest_trip_text(spark: SparkSession, text: DataFrame, quarantine_path: str,
     """Parse text trip rows; write rejected rows (raw text and first failing
     column) to ``quarantine_path``; return the typed accepted rows."""
     parsed = parse_trip_text(text)
-    rejected_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    write_parquet(rejected_rows(parsed), quarantine_path)
     counts = parsed.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("_failed_column").isNull()).alias("accepted_rows"),
@@ -51,29 +57,6 @@ def ingest_trip_text(spark: SparkSession, text: DataFrame, quarantine_path: str,
     return IngestResult(accepted_rows(parsed, keep=keep), quarantine_path, counts)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header and no index column, replacing ``path``.
-
-    Timestamps are written as text 'YYYY-MM-DD HH:MM:SS' with the fraction
-    of a second only when there is one, so microseconds survive; NULL is an
-    empty field.
-    """
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            cols.append(F.col(f.name).cast("timestamp_ntz").cast("string").alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
-
-
-def read_csv_typed(spark: SparkSession, path: str,
-                   columns: list[tuple[str, T.DataType]]) -> DataFrame:
-    """Read a headed CSV as text and cast each column to its type."""
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return text.select(*[F.col(n).cast(t).alias(n) for n, t in columns if n in text.columns])
-
-
 # --------------------------------------------------------------------------- quality report
 
 def _source_frame(spark: SparkSession, path: str, quarantine_path: str | None):
@@ -99,12 +82,10 @@ def quality_report_over(spark: SparkSession, df: DataFrame, source: str, out_dir
     groups = materialize(spark, qr.grouped_rows(df), f"{workdir}/groups")
     rule_names = [r.name for r in applicable_rules(groups)]
     measures = qr.report_measures(groups)
-    qr.profile_from_groups(groups).coalesce(1).write.mode("overwrite") \
-        .option("header", True).csv(f"{out_dir}/dq_column_profile.csv")
-    qr.report_document(measures, rule_names, source).coalesce(1).write.mode("overwrite") \
-        .json(f"{out_dir}/dq_report.json")
+    write_small_csv(qr.profile_from_groups(groups), f"{out_dir}/dq_column_profile.csv")
+    write_json_document(qr.report_document(measures, rule_names, source), f"{out_dir}/dq_report.json")
     cleaned = qr.cleaned_from_groups(groups)
-    cleaned.drop(ORDINAL).write.mode("overwrite").parquet(f"{out_dir}/cleaned_tripdata.parquet")
+    write_parquet(cleaned.drop(ORDINAL), f"{out_dir}/cleaned_tripdata.parquet")
     rows = qr.report_rows(measures, rule_names)
     if extra is not None:
         rows = rows.unionByName(extra.select(F.inline(F.array(
@@ -137,10 +118,10 @@ def build_trip_report(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
     cleaned = materialize(spark, audited_cleanse(trips), f"{out_dir}/_cleaned")
     raw_data = with_pickup_hour(cleaned).select(*TRIP_COLUMN_NAMES, "hour")
     raw_data = materialize(spark, raw_data, f"{out_dir}/raw_data")
-    lookup.write.mode("overwrite").parquet(f"{out_dir}/payment_codes")
-    revenue_pivot_long(cleaned).write.mode("overwrite").parquet(f"{out_dir}/summary_pivot")
+    write_parquet(lookup, f"{out_dir}/payment_codes")
+    write_parquet(revenue_pivot_long(cleaned), f"{out_dir}/summary_pivot")
     small = lookup.count() <= MAX_BROADCAST_LOOKUP_ROWS
-    lookup_enrich(cleaned, lookup, small).write.mode("overwrite").parquet(f"{out_dir}/lookup")
+    write_parquet(lookup_enrich(cleaned, lookup, small), f"{out_dir}/lookup")
     return raw_data
 
 
@@ -167,7 +148,7 @@ def csv_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "csv_trip_ingest")
     text = read_trip_text(spark, table_path(folder, "trip_text"))
     result = ingest_trip_text(spark, text, f"{out}/quarantine")
-    result.counts.write.mode("overwrite").parquet(f"{out}/counts")
+    write_parquet(result.counts, f"{out}/counts")
     return result.accepted
 
 

@@ -15,17 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleansing import cleanse
 from tripmart.operators.dimensional import STAR_TABLES, Star, build_dimensions, fact_table
+from tripmart.sources.sinks import materialize
 
 # A dimension with at most this many rows is broadcast to the fact join.
 SMALL_DIMENSION_ROWS = 2_000_000
 
 
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
                        write_fact: bool = False, only: list[str] | None = None,
                        with_fact: bool = True) -> Star:
@@ -69,27 +64,3 @@ def build_star(spark: SparkSession, trips: DataFrame, workdir: str,
 def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six published tables stored as Parquet folders under ``folder``."""
     return {name: spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES}
-
-
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
-                   location: str | None = None, order: list[str] | None = None) -> DataFrame:
-    """Replace each named table in ``namespace`` in turn and report row counts.
-
-    Tables are written one after another; a failed write stops the run and
-    the tables already written stay replaced. With ``location`` each table is
-    stored at ``location/<name>``, otherwise in the warehouse. Row counts are
-    read back from the written tables.
-    """
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    counts = []
-    for name in order or list(tables):
-        qualified = f"`{namespace}`.`{name}`"
-        writer = tables[name].write.mode("overwrite").format("parquet")
-        if location:
-            writer = writer.option("path", f"{location}/{name}")
-        writer.saveAsTable(qualified)
-        counts.append((name, spark.table(qualified).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")

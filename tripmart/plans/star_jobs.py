@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tripmart.operators import analytics
 from tripmart.operators.dimensional import FACT_MEASURES, STAR_TABLES, star_view
 from tripmart.operators.ordering import sequence_ids
-from tripmart.plans.star import build_star, publish_tables
+from tripmart.plans.star import build_star
+from tripmart.sources.sinks import publish_tables
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
 from tripmart.session import scratch_path
 from tripmart.sources.parquet import read_trips, table_path
