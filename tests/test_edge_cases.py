@@ -123,3 +123,19 @@ def test_missing_path_names_it(spark, tmp_path):
     missing = str(tmp_path / "absent.parquet")
     with pytest.raises(FileNotFoundError, match="absent.parquet"):
         read_trips(spark, missing)
+
+
+def test_calendar_parts_ignore_the_session_time_zone(spark):
+    from tripmart.functions.calendar import calendar_parts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/New_York", "America/Santiago", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30),), (dt.datetime(2026, 9, 6, 0, 15),)],
+                                       "t timestamp_ntz")
+            parts = df.select(*[c.alias(n) for n, c in calendar_parts("t").items()]).collect()
+            assert [(r.day, r.hour, r.minute, r.weekday) for r in parts] == \
+                [(8, 2, 30, "Sunday"), (6, 0, 15, "Sunday")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
