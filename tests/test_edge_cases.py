@@ -6,7 +6,9 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pandas as pd
 import pyarrow as pa
@@ -139,3 +141,27 @@ def test_calendar_parts_ignore_the_session_time_zone(spark):
                 [(8, 2, 30, "Sunday"), (6, 0, 15, "Sunday")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_large_dimensions_are_joined_without_broadcast(spark, sf_small, tmp_path):
+    """Above the row limit a dimension is shuffle-joined; results do not change."""
+    from tripmart.sources.parquet import read_trips
+
+    trips = read_trips(spark, f"{sf_small}/trips.parquet")
+    spark.conf.set("tripmart.broadcastDimensionRows", "10")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        shuffled = build_star(spark, trips, str(tmp_path / "shuffled"))
+        shuffled_rows = spark_rows(shuffled.fact)
+        printed = io.StringIO()
+        with contextlib.redirect_stdout(printed):
+            shuffled.fact.explain()
+        plan = printed.getvalue()
+    finally:
+        spark.conf.unset("tripmart.broadcastDimensionRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    broadcast = build_star(spark, trips, str(tmp_path / "broadcast"))
+    assert sorted(shuffled_rows) == sorted(spark_rows(broadcast.fact))

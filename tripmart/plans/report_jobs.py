@@ -29,7 +29,7 @@ from tripmart.sources.sinks import (
     write_small_csv,
 )
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES, TRIP_COLUMNS
-from tripmart.session import scratch_path
+from tripmart.session import int_setting, scratch_path
 from tripmart.sources.parquet import read_table, read_trips, table_path
 from tripmart.sources.text import accepted_rows, parse_trip_text, read_trip_text, rejected_rows
 
@@ -120,7 +120,7 @@ def build_trip_report(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
     raw_data = materialize(spark, raw_data, f"{out_dir}/raw_data")
     write_parquet(lookup, f"{out_dir}/payment_codes")
     write_parquet(revenue_pivot_long(cleaned), f"{out_dir}/summary_pivot")
-    small = lookup.count() <= MAX_BROADCAST_LOOKUP_ROWS
+    small = lookup.count() <= int_setting(spark, "broadcastLookupRows", MAX_BROADCAST_LOOKUP_ROWS)
     write_parquet(lookup_enrich(cleaned, lookup, small), f"{out_dir}/lookup")
     return raw_data
 
@@ -171,7 +171,7 @@ def revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def payment_lookup_enrich(spark: SparkSession, folder: str) -> DataFrame:
     trips = read_trips(spark, table_path(folder, "trips"))
     lookup = _lookup_table(spark, folder)
-    small = lookup.count() <= MAX_BROADCAST_LOOKUP_ROWS
+    small = lookup.count() <= int_setting(spark, "broadcastLookupRows", MAX_BROADCAST_LOOKUP_ROWS)
     return lookup_enrich(audited_cleanse(trips), lookup, small)
 
 

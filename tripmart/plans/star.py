@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleansing import cleanse
 from tripmart.operators.dimensional import STAR_TABLES, Star, build_dimensions, fact_table
+from tripmart.session import int_setting
 from tripmart.sources.sinks import materialize
 
-# A dimension with at most this many rows is broadcast to the fact join.
+# A dimension with at most this many rows is broadcast to the fact join
+# (session setting ``tripmart.broadcastDimensionRows``). About 48 bytes per
+# row once hashed, so the default stays near 100 MB per executor.
 SMALL_DIMENSION_ROWS = 2_000_000
 
 
@@ -32,12 +35,13 @@ def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
     dims: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
     small: set[str] = set()
+    limit = int_setting(spark, "broadcastDimensionRows", SMALL_DIMENSION_ROWS)
     for name, dim in build_dimensions(cleansed).items():
         if only is not None and name not in only:
             continue
         paths[name] = f"{workdir}/{name}"
         dims[name] = materialize(spark, dim, paths[name])
-        if dims[name].count() <= SMALL_DIMENSION_ROWS:
+        if dims[name].count() <= limit:
             small.add(name)
     fact = fact_table(cleansed, dims, small) if with_fact else None
     if write_fact and fact is not None:

@@ -68,3 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tripmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    """An integer job setting from the session conf ``tripmart.<name>``.
+
+    Used for size limits such as the largest dimension that may be broadcast.
+    """
+    value = spark.conf.get(f"tripmart.{name}", None)
+    return default if value in (None, "") else int(value)

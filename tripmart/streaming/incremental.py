@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.rounding import ratio_rounded
 from tripmart.operators.cleansing import cleanse, data_columns
 from tripmart.operators.dimensional import build_dimension, fact_table
+from tripmart.session import int_setting
 
 PICKUP = "tpep_pickup_datetime"
 DATE_PART = "pickup_date"
@@ -37,7 +38,8 @@ BY_DATE = {"seen", "datetime_dim"}
 
 DIMENSIONS = ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim"]
 
-# A dimension with at most this many rows is broadcast into the fact join.
+# A dimension with at most this many rows is broadcast into the fact join
+# (session setting ``tripmart.broadcastDimensionRows``).
 SMALL_DIMENSION_ROWS = 2_000_000
 
 QUALITY_COUNTS = ["total_rows", "negative_fare_count", "zero_distance_count",
@@ -100,6 +102,7 @@ class IncrementalStar:
 
         dims: dict[str, DataFrame] = {}
         small: set[str] = set()
+        limit = int_setting(self.spark, "broadcastDimensionRows", SMALL_DIMENSION_ROWS)
         tops = []
         for name in DIMENSIONS:
             existing = self._before(name, batch, dates)
@@ -107,7 +110,7 @@ class IncrementalStar:
             added = self._write(build_dimension(new_rows, name, start, existing), name, batch)
             tops.append((name, start - 1 + added.count()))
             dims[name] = added if existing is None else existing.unionByName(added)
-            if dims[name].count() <= SMALL_DIMENSION_ROWS:
+            if dims[name].count() <= limit:
                 small.add(name)
         self._write(self.spark.createDataFrame(tops, "dimension string, max_key bigint"), "keys", batch)
         fact = self._write(fact_table(new_rows, dims, small), "fact_table", batch)
