@@ -165,3 +165,14 @@ def test_large_dimensions_are_joined_without_broadcast(spark, sf_small, tmp_path
     assert "SortMergeJoin" in plan
     broadcast = build_star(spark, trips, str(tmp_path / "broadcast"))
     assert sorted(shuffled_rows) == sorted(spark_rows(broadcast.fact))
+
+
+def test_approximate_profile_on_empty_and_all_null(spark):
+    empty = spark.createDataFrame([], "a double, b string")
+    rows = profiling.approx_column_profile(empty).collect()
+    assert [(r.column_name, r.null_count, r.null_pct, r.approx_unique_count) for r in rows] == \
+        [("a", 0, None, 0.0), ("b", 0, None, 0.0)]
+    nulls = spark.createDataFrame([(None, "x"), (None, "y"), (-0.0, "x"), (0.0, None)], "a double, b string")
+    got = {r.column_name: (r.null_count, r.null_pct, r.approx_unique_count)
+           for r in profiling.approx_column_profile(nulls).collect()}
+    assert got == {"a": (2, 50.0, 1.0), "b": (1, 25.0, 2.0)}

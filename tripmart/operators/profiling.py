@@ -211,26 +211,71 @@ def _null_pct(nulls: Column, rows: Column) -> Column:
     return ratio_rounded(nulls, rows, places=2, factor=100)
 
 
+def _hashed_value(field: T.StructField) -> Column:
+    """A 64-bit hash standing for a non-NULL value (NULL stays NULL); -0.0 and
+    0.0 hash alike because they are the same number."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return F.when(F.col(field.name).isNotNull(), F.xxhash64(c))
+
+
+def approx_column_measures(df: DataFrame, fields: list[T.StructField], rsd: float) -> DataFrame:
+    """(_pos, _rows, null_count, approx_unique_count) per column in one pass.
+
+    Values are hashed and unpivoted to (column position, hash), so each task
+    keeps one HyperLogLog++ sketch per column and only the sketches are
+    shuffled. A column appears only when the table has rows.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_pos"), _hashed_value(f).alias("_h")) for i, f in enumerate(fields)
+    ])).alias("p")
+    long = df.select(pairs).select("p.*")
+    return long.groupBy("_pos").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("_h").isNull()).alias("null_count"),
+        F.approx_count_distinct("_h", rsd).cast("double").alias("approx_unique_count"),
+    )
+
+
+def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Column profile with exact NULL counts and approximate distinct counts
+    (HyperLogLog++, relative standard deviation ``rsd``), in a single pass."""
+    fields = [f for f in df.schema.fields if not f.name.startswith("_")]
+    # Column metadata: one row per column of the schema.
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "_pos int, column_name string, dtype string",
+    )
+    measures = F.broadcast(approx_column_measures(df, fields, rsd))
+    joined = meta.join(measures, "_pos", "left")
+    return joined.orderBy("_pos").select(
+        "column_name", "dtype",
+        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),
+        _null_pct(F.col("null_count"), F.col("_rows")).alias("null_pct"),
+        F.coalesce(F.col("approx_unique_count"), F.lit(0.0)).alias("approx_unique_count"),
+    )
+
+
 def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01,
                    order_col: str = ORDINAL) -> DataFrame:
     """Per data column: Spark type, NULL count and share, distinct non-NULL values
     and the first non-NULL value in input order (as text).
 
-    With ``approximate``, distinct values are estimated with HyperLogLog++
-    (relative standard deviation ``rsd``) and no sample is taken.
+    With ``approximate``, see ``approx_column_profile``.
 
     Exact distinct counts run as their own aggregation: mixed with the other
     measures, Spark's distinct rewrite would copy every other measure's inputs
     once per column.
     """
+    if approximate:
+        return approx_column_profile(df, rsd)
     fields = [f for f in df.schema.fields if not f.name.startswith("_")]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"z{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"u{i}"))
-        elif order_col in df.columns:
+        if order_col in df.columns:
             aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col(order_col))).alias(f"s{i}"))
         else:
             aggs.append(F.first(c, ignorenulls=True).alias(f"s{i}"))
@@ -240,15 +285,10 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01,
         parts = [F.lit(i).alias("_pos"), F.lit(f.name).alias("column_name"),
                  F.lit(f.dataType.simpleString()).alias("dtype"),
                  F.col(f"z{i}").cast("bigint").alias("null_count"),
-                 _null_pct(F.col(f"z{i}"), F.col("_rows")).alias("null_pct")]
-        if approximate:
-            parts.append(F.col(f"u{i}").cast("double").alias("approx_unique_count"))
-        else:
-            parts.append(F.col(f"s{i}").cast("string").alias("sample_value"))
+                 _null_pct(F.col(f"z{i}"), F.col("_rows")).alias("null_pct"),
+                 F.col(f"s{i}").cast("string").alias("sample_value")]
         structs.append(F.struct(*parts))
     per_column = _rows_of_structs(measures, structs)
-    if approximate:
-        return per_column.orderBy("_pos").drop("_pos")
     distinct = _rows_of_structs(
         df.agg(*[F.count_distinct(F.col(f.name)).alias(f"u{i}") for i, f in enumerate(fields)]),
         [F.struct(F.lit(f.name).alias("column_name"), F.col(f"u{i}").cast("bigint").alias("unique_count"))
@@ -305,7 +345,7 @@ def violations_by_group(df: DataFrame, keys: list[str], rules=None) -> DataFrame
 
 
 __all__ = [
-    "approx_summary_statistics", "column_profile", "duplicate_summary", "exact_quantiles",
+    "approx_column_profile", "approx_summary_statistics", "column_profile", "duplicate_summary", "exact_quantiles",
     "null_counts", "numeric_columns", "schema_info", "summary_statistics",
     "table_shape", "value_counts", "violation_summary", "violations_by_group",
 ]

@@ -108,7 +108,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.column_profile(_trips(spark, folder), approximate=True)
+    return profiling.approx_column_profile(_trips(spark, folder))
 
 
 def lineitem_column_profile(spark: SparkSession, folder: str) -> DataFrame:
