@@ -1,28 +1,16 @@
-"""Shared fixtures: one local Spark session, and DuckDB views over the test tables.
-
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from rowcheck import data_root
 from tripmart.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="tripmart-tests", shuffle_partitions=8)
@@ -40,53 +28,3 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_medium() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per Parquet table in ``folder``."""
-    con = duckdb.connect()
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            table = name[: -len(".parquet")]
-            con.execute(
-                f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')"
-            )
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return value
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
-    return value
-
-
-def _key(row):
-    return tuple((v is None, round(v, 4) if isinstance(v, float) else (v if v is not None else 0))
-                 for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
-                     rel: float = 1e-9):
-    """Compare two row lists as multisets (or in order), floats to ``rel``."""
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    a = [tuple(_norm(v) for v in r) for r in actual]
-    e = [tuple(_norm(v) for v in r) for r in expected]
-    if not ordered:
-        a = sorted(a, key=_key)
-        e = sorted(e, key=_key)
-    for i, (ra, re_) in enumerate(zip(a, e)):
-        assert len(ra) == len(re_), f"row {i}: width {len(ra)} vs {len(re_)}"
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) and isinstance(ve, (float, int)) and not isinstance(ve, bool):
-                assert math.isclose(va, float(ve), rel_tol=rel, abs_tol=1e-9), \
-                    f"row {i}: {ra} != {re_}"
-            else:
-                assert va == ve, f"row {i}: {ra} != {re_}"
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]

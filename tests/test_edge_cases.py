@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import spark_rows
+from rowcheck import spark_rows
 from tripmart.functions.rounding import half_away_quotient, ratio_rounded
 from tripmart.functions.tiers import tipping_tier
 from tripmart.operators import cleansing, profiling

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
-from conftest import assert_same_rows, spark_rows
+from rowcheck import assert_same_rows, spark_rows
 from tripmart.operators import analytics, cleansing, profiling
 from tripmart.operators.reporting import revenue_pivot_long
 from tripmart.plans.star import build_star

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, spark_rows
+from rowcheck import assert_same_rows, spark_rows
 from tripmart.plans import quality_jobs, report_jobs, star_jobs
 
 PAYMENT = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknown", 6: "Voided trip"}
@@ -21,7 +21,7 @@ PAYMENT = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknow
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request):
     """The smallest scale, and the copy with NULLs, repeated rows and repeated keys."""
-    from conftest import data_root
+    from rowcheck import data_root
 
     path = os.path.join(data_root(), request.param)
     if not os.path.isdir(path):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_views, spark_rows
+from rowcheck import assert_same_rows, duck_views, spark_rows
 from tripmart.plans import quality_jobs as Q
 from tripmart.plans import quality_sql as S
 

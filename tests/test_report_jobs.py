@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_views, spark_rows
+from rowcheck import assert_same_rows, duck_views, spark_rows
 from tripmart.plans import report_jobs as R
 from tripmart.plans import report_sql as S
 

@@ -8,7 +8,7 @@ import shutil
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from rowcheck import assert_same_rows, spark_rows
 from tripmart.operators.analytics import fact_quality_check
 from tripmart.operators.dimensional import DIMENSION_SPECS, FACT_MEASURES, Star, star_view
 from tripmart.plans import star_jobs, stream_jobs
