@@ -154,3 +154,11 @@ def test_results_do_not_depend_on_partitioning(spark, trips, tmp_path):
     for name in one.dims:
         assert_same_rows(spark_rows(one.dims[name]), spark_rows(seven.dims[name]))
     assert_same_rows(spark_rows(one.fact), spark_rows(seven.fact))
+
+
+def test_wide_pivot_has_observed_labels_sorted_and_a_total(trips):
+    from tripmart.operators.reporting import revenue_pivot_wide
+
+    wide = revenue_pivot_wide(cleansing.cleanse(trips, "audited"))
+    assert wide.columns == ["hour", "Cash", "Credit card", "Grand Total"]
+    assert [tuple(r) for r in wide.collect()] == [(8, 10.0, 24.0, 34.0), (9, 0.0, 7.0, 7.0)]
