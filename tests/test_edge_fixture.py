@@ -162,3 +162,24 @@ def test_wide_pivot_has_observed_labels_sorted_and_a_total(trips):
     wide = revenue_pivot_wide(cleansing.cleanse(trips, "audited"))
     assert wide.columns == ["hour", "Cash", "Credit card", "Grand Total"]
     assert [tuple(r) for r in wide.collect()] == [(8, 10.0, 24.0, 34.0), (9, 0.0, 7.0, 7.0)]
+
+
+def test_integrity_checks_count_broken_stars(star):
+    from pyspark.sql import functions as F
+
+    from tripmart.operators.dimensional import Star
+    from tripmart.operators.integrity import integrity_checks
+
+    sound = {r.check_name: r.violations for r in integrity_checks(star).collect()}
+    assert len(sound) == 14 and set(sound.values()) == {0}
+    # Break it: vendor key 2 renumbered to 1 (a repeated key, and fact rows
+    # pointing at a key that no longer exists), and one cleansed row dropped.
+    vendor = star.dims["vendor_dim"].withColumn(
+        "vendor_key", F.when(F.col("vendor_key") == 2, F.lit(1)).otherwise(F.col("vendor_key")))
+    broken = Star(dims={**star.dims, "vendor_dim": vendor}, fact=star.fact,
+                  cleansed=star.cleansed.filter("_row_ord <> 9"))
+    got = {r.check_name: r.violations for r in integrity_checks(broken).collect()}
+    assert got["vendor_dim_keys"] == 2          # two rows share key 1
+    assert got["fact_dangling_keys"] == 3       # the vendor-1 trips (rows 1, 6 and 7) lost their key
+    assert got["fact_row_difference"] == 1
+    assert got["rejoin_mismatch"] > 0

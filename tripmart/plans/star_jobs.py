@@ -6,19 +6,17 @@ tables go to a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.operators import analytics
-from tripmart.operators.dimensional import FACT_MEASURES, STAR_TABLES, star_view
+from tripmart.operators.dimensional import STAR_TABLES, star_view
+from tripmart.operators.integrity import integrity_checks
 from tripmart.operators.ordering import sequence_ids
-from tripmart.plans.star import build_star
-from tripmart.sources.sinks import publish_tables
+from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
-from tripmart.session import scratch_path
+from tripmart.session import int_setting, scratch_path
 from tripmart.sources.parquet import read_trips, table_path
+from tripmart.sources.sinks import publish_tables
 
 
 def trips_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,67 +118,7 @@ def fact_quality_check(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fact_quality_check(star.fact)
 
 
-# Natural value of each dimension, as the column that holds it.
-DIMENSION_NATURAL = {
-    "payment_dim": ("payment_key", "payment_type"),
-    "datetime_dim": ("datetime_key", "tpep_pickup_datetime"),
-    "location_dim": ("location_key", "location_id"),
-    "vendor_dim": ("vendor_key", "VendorID"),
-    "rate_dim": ("rate_code_key", "RatecodeID"),
-}
-
-
-def integrity_checks(star) -> DataFrame:
-    """Count violations of the star's invariants; every count is 0 for a sound star."""
-    checks = []
-    for name, (key, natural) in DIMENSION_NATURAL.items():
-        dim = star.dims[name]
-        n = dim.count()
-        key_counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-        bad_keys = key_counts.agg(
-            F.coalesce(F.sum(F.when((F.col("_c") > 1) | F.col(key).isNull() | (F.col(key) < 1)
-                                    | (F.col(key) > F.lit(n)), F.col("_c"))), F.lit(0))
-        ).withColumn("check_name", F.lit(f"{name}_keys"))
-        value_counts = dim.groupBy(natural).agg(F.count(F.lit(1)).alias("_c"))
-        bad_values = value_counts.agg(
-            F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0))
-        ).withColumn("check_name", F.lit(f"{name}_values"))
-        checks += [bad_keys.toDF("violations", "check_name"), bad_values.toDF("violations", "check_name")]
-
-    fact = star.fact
-    key_cols = ["vendor_key", "datetime_key", "payment_key", "pickup_location_key",
-                "dropoff_location_key", "rate_code_key"]
-    null_keys = fact.agg(F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key_cols]))) \
-        .toDF("violations").withColumn("check_name", F.lit("fact_null_keys"))
-    # A fact row is dangling when some non-NULL key has no dimension row.
-    flagged = fact
-    found = []
-    for i, (k, dim_name, dim_key) in enumerate([
-        ("vendor_key", "vendor_dim", "vendor_key"), ("datetime_key", "datetime_dim", "datetime_key"),
-        ("payment_key", "payment_dim", "payment_key"), ("pickup_location_key", "location_dim", "location_key"),
-        ("dropoff_location_key", "location_dim", "location_key"), ("rate_code_key", "rate_dim", "rate_code_key"),
-    ]):
-        keys = star.dims[dim_name].select(F.col(dim_key).alias(k)).distinct() \
-            .withColumn(f"_found{i}", F.lit(True))
-        flagged = flagged.join(keys, k, "left")
-        found.append(F.col(k).isNotNull() & F.col(f"_found{i}").isNull())
-    dangling_count = flagged.agg(F.count_if(reduce(lambda a, b: a | b, found))).toDF("violations") \
-        .withColumn("check_name", F.lit("fact_dangling_keys"))
-    both = fact.select(F.lit(1).alias("_s")).unionByName(star.cleansed.select(F.lit(-1).alias("_s")))
-    row_diff = both.agg(F.abs(F.coalesce(F.sum("_s"), F.lit(0))).alias("violations")) \
-        .withColumn("check_name", F.lit("fact_row_difference"))
-    natural_cols = ["VendorID", "tpep_pickup_datetime", "payment_type", "PULocationID",
-                    "DOLocationID", "RatecodeID", *FACT_MEASURES]
-    restored = star_view(star).select(*natural_cols)
-    original = star.cleansed.select(*natural_cols)
-    diff = restored.exceptAll(original).union(original.exceptAll(restored))
-    rejoin = diff.agg(F.count(F.lit(1))).toDF("violations") \
-        .withColumn("check_name", F.lit("rejoin_mismatch"))
-    parts = checks + [null_keys, dangling_count, row_diff, rejoin]
-    out = reduce(lambda a, b: a.unionByName(b), [p.select("check_name", F.col("violations").cast("bigint")) for p in parts])
-    return out
-
-
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star and count violations of its invariants."""
-    return integrity_checks(_star(spark, folder, "pipeline", "star_integrity", write_fact=True))
+    star = _star(spark, folder, "pipeline", "star_integrity", write_fact=True)
+    return integrity_checks(star, int_setting(spark, "broadcastDimensionRows", SMALL_DIMENSION_ROWS))
