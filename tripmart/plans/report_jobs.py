@@ -81,7 +81,8 @@ def quality_report_over(spark: SparkSession, df: DataFrame, source: str, out_dir
     """
     groups = materialize(spark, qr.grouped_rows(df), f"{workdir}/groups")
     rule_names = [r.name for r in applicable_rules(groups)]
-    measures = qr.report_measures(groups)
+    # One row, written once and read by both the JSON document and the result.
+    measures = materialize(spark, qr.report_measures(groups), f"{workdir}/measures")
     write_small_csv(qr.profile_from_groups(groups), f"{out_dir}/dq_column_profile.csv")
     write_json_document(qr.report_document(measures, rule_names, source), f"{out_dir}/dq_report.json")
     cleaned = qr.cleaned_from_groups(groups)
