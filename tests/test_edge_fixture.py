@@ -183,3 +183,15 @@ def test_integrity_checks_count_broken_stars(star):
     assert got["fact_dangling_keys"] == 3       # the vendor-1 trips (rows 1, 6 and 7) lost their key
     assert got["fact_row_difference"] == 1
     assert got["rejoin_mismatch"] > 0
+
+
+def test_queries_run_on_a_published_star(spark, trips, tmp_path):
+    from tripmart.plans.star import load_star
+
+    folder = str(tmp_path / "published")
+    built = build_star(spark, trips, folder, write_fact=True)
+    loaded = load_star(spark, folder)
+    for query in (analytics.revenue_by_hour_weekday, analytics.payment_breakdown,
+                  analytics.top_pickup_locations, analytics.monthly_revenue_trend,
+                  analytics.vendor_rank_by_rate):
+        assert spark_rows(query(loaded)) == spark_rows(query(built))

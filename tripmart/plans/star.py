@@ -11,6 +11,7 @@ dimension grows with the data and is joined with a shuffle when large.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleansing import cleanse
@@ -68,3 +69,17 @@ def build_star(spark: SparkSession, trips: DataFrame, workdir: str,
 def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six published tables stored as Parquet folders under ``folder``."""
     return {name: spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES}
+
+
+def load_star(spark: SparkSession, folder: str) -> Star:
+    """A published star (``<folder>/<table>`` Parquet folders, as ``build_star``
+    writes them with ``write_fact``) ready for the star queries, without
+    rebuilding it. The cleansed rows are read too when they were kept."""
+    tables = read_star(spark, folder)
+    dims = {name: tables[name] for name in STAR_TABLES if name != "fact_table"}
+    try:
+        cleansed = spark.read.parquet(f"{folder}/cleansed")
+    except AnalysisException:  # a star published without its cleansed rows
+        cleansed = None
+    return Star(dims=dims, fact=tables["fact_table"], cleansed=cleansed,
+                paths={name: f"{folder}/{name}" for name in STAR_TABLES})
