@@ -26,6 +26,7 @@ CASES = [
      S.LINEITEM_SUMMARY_STATISTICS_SQL, False),
     ("payment_type_counts", Q.payment_type_counts, S.PAYMENT_TYPE_COUNTS_SQL, True),
     ("violations_by_vendor_zone", Q.violations_by_vendor_zone, S.VIOLATIONS_BY_VENDOR_ZONE_SQL, False),
+    ("trip_duration_bands", Q.trip_duration_bands, S.TRIP_DURATION_BANDS_SQL, False),
 ]
 
 

@@ -344,8 +344,48 @@ def violations_by_group(df: DataFrame, keys: list[str], rules=None) -> DataFrame
     )
 
 
+# Trip duration bands, in report order: (name, lower bound in seconds, upper
+# bound in seconds); a band holds lower <= duration < upper, None is open.
+DURATION_BANDS = [
+    ("negative", None, 0),
+    ("zero", 0, 1),
+    ("under_1_minute", 1, 60),
+    ("1_to_60_minutes", 60, 3600),
+    ("1_to_24_hours", 3600, 86400),
+    ("over_24_hours", 86400, None),
+    ("missing", None, None),
+]
+
+
+def duration_bands(df: DataFrame, start: str = "tpep_pickup_datetime",
+                   end: str = "tpep_dropoff_datetime") -> DataFrame:
+    """Rows per trip-duration band and their share of all rows (2 places), in
+    one aggregation. Durations are whole-second differences of the zone-less
+    times; a missing time falls in 'missing'."""
+    secs = F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    conds = []
+    for name, lo, hi in DURATION_BANDS:
+        if name == "missing":
+            cond = secs.isNull()
+        else:
+            cond = secs.isNotNull()
+            if lo is not None:
+                cond = cond & (secs >= lo)
+            if hi is not None:
+                cond = cond & (secs < hi)
+        conds.append((name, cond))
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.count_if(cond).alias(f"b{i}") for i, (_, cond) in enumerate(conds)])
+    return _rows_of_structs(agg, [
+        F.struct(F.lit(name).alias("band"), F.col(f"b{i}").cast("bigint").alias("trip_rows"),
+                 F.coalesce(ratio_rounded(F.col(f"b{i}"), F.col("_rows"), places=2, factor=100),
+                            F.lit(0.0)).alias("share_pct"))
+        for i, (name, _) in enumerate(conds)
+    ])
+
+
 __all__ = [
-    "approx_column_profile", "approx_summary_statistics", "column_profile", "duplicate_summary", "exact_quantiles",
+    "approx_column_profile", "approx_summary_statistics", "column_profile", "duration_bands", "duplicate_summary", "exact_quantiles",
     "null_counts", "numeric_columns", "schema_info", "summary_statistics",
     "table_shape", "value_counts", "violation_summary", "violations_by_group",
 ]

@@ -140,3 +140,9 @@ def first_rows_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFram
 def violations_by_vendor_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trip rows and rule breakers per meter vendor and pickup zone."""
     return profiling.violations_by_group(_trips(spark, folder), ["VendorID", "PULocationID"])
+
+
+def trip_duration_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trip rows per duration band (negative, zero, under a minute, up to an
+    hour, up to a day, over a day, missing) and their share."""
+    return profiling.duration_bands(_trips(spark, folder))

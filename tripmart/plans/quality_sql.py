@@ -172,3 +172,20 @@ VIOLATIONS_BY_VENDOR_ZONE_SQL = TRIPS_CTE + (
     + f", CAST(COUNT(*) FILTER (WHERE {_ANY_VIOLATION}) AS BIGINT) AS any_violation_rows"
     + " FROM t GROUP BY VendorID, PULocationID"
 )
+
+_DURATION = "date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime)"
+_BANDS = [
+    ("negative", f"{_DURATION} < 0"),
+    ("zero", f"{_DURATION} = 0"),
+    ("under_1_minute", f"{_DURATION} >= 1 AND {_DURATION} < 60"),
+    ("1_to_60_minutes", f"{_DURATION} >= 60 AND {_DURATION} < 3600"),
+    ("1_to_24_hours", f"{_DURATION} >= 3600 AND {_DURATION} < 86400"),
+    ("over_24_hours", f"{_DURATION} >= 86400"),
+    ("missing", f"{_DURATION} IS NULL"),
+]
+TRIP_DURATION_BANDS_SQL = TRIPS_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS band, CAST(COUNT(*) FILTER (WHERE {cond}) AS BIGINT) AS trip_rows, "
+    f"CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE CAST((2 * 10000 * COUNT(*) FILTER (WHERE {cond}) + COUNT(*)) "
+    f"// (2 * COUNT(*)) AS DOUBLE) / 100 END AS share_pct FROM t"
+    for name, cond in _BANDS
+)
