@@ -25,9 +25,19 @@ def cents(amount: Column | str, scale: int = 2) -> Column:
     return F.round(_col(amount) * F.lit(10**scale)).cast("bigint")
 
 
+def unscale(units: Column | str, places: int) -> Column:
+    """units / 10^places as the double nearest the exact value.
+
+    The division is done in decimal, where it is exact, and the decimal is
+    converted to double once, so even counts beyond 2^53 round correctly.
+    """
+    exact = (_col(units).cast(_WIDE) / F.lit(10**places).cast(_WIDE)).cast(f"decimal(38,{places})")
+    return exact.cast("double")
+
+
 def cents_to_amount(units: Column | str, scale: int = 2) -> Column:
     """Integer units back to a double amount (the double nearest the exact value)."""
-    return (_col(units).cast("double") / F.lit(float(10**scale))).cast("double")
+    return unscale(units, scale)
 
 
 def half_away_quotient(num: Column | str, den: Column | str) -> Column:
@@ -55,8 +65,7 @@ def ratio_rounded(num: Column | str, den: Column | str, places: int,
     result is a double; NULL when ``den`` is 0.
     """
     scaled = (_col(num).cast(_WIDE) * F.lit(factor * 10**places)).cast(_WIDE)
-    q = half_away_quotient(scaled, den)
-    return (q.cast("double") / F.lit(float(10**places))).cast("double")
+    return unscale(half_away_quotient(scaled, den), places)
 
 
 def mean_cents_rounded(sum_units: Column | str, count: Column | str,
