@@ -106,3 +106,18 @@ def test_merging_the_same_files_again_adds_nothing(spark, sf_small, tmp_path):
         + spark.read.parquet(f"{tmp_path}/state/fact_table/batch=1").count()
     names = [os.path.basename(f) for f in table_files(spark, str(staging / "trips*.parquet"))]
     assert names == sorted(os.path.basename(f) for f in files)
+
+
+def test_files_in_one_batch_follow_name_order(spark, sf_small, tmp_path):
+    """Three files arriving together form one batch; keys then match the batch star exactly."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _split_files(sf_small, str(landing), 3)
+    glob = str(landing / "trips*.parquet")
+    streamed = load_star_stream(spark, glob, str(tmp_path / "state"))
+    batch = build_star(spark, read_trips(spark, glob), str(tmp_path / "batch"))
+    for name in DIMENSIONS:
+        key, value = DIMENSION_SPECS[name]
+        assert_same_rows(spark_rows(streamed.dimension(name).select(key, value)),
+                         spark_rows(batch.dims[name].select(key, value)))
+    assert_same_rows(spark_rows(streamed.fact()), spark_rows(batch.fact))
