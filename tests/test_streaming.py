@@ -87,6 +87,8 @@ def test_stream_survives_restart_and_matches_batch(spark, sf_small, tmp_path):
                "RatecodeID", *FACT_MEASURES]
     assert_same_rows(spark_rows(view.select(*natural)), spark_rows(batch.cleansed.select(*natural)))
     assert_same_rows(spark_rows(streamed.quality()), spark_rows(fact_quality_check(batch.fact)))
+    current = spark.read.parquet(f"{root}/quality_current")
+    assert_same_rows(spark_rows(current), spark_rows(fact_quality_check(batch.fact)))
 
 
 def test_merging_the_same_files_again_adds_nothing(spark, sf_small, tmp_path):

@@ -8,7 +8,9 @@ number (``<root>/<table>/batch=<n>``):
 * ``payment_dim`` ... ``rate_dim``: dimension rows added by each batch;
 * ``keys``: the highest key of each dimension after each batch;
 * ``fact_table``: fact rows added by each batch;
-* ``quality``: each batch's anomaly counts, for the running spot check.
+* ``quality``: each batch's anomaly counts, for the running spot check;
+* ``quality_current``: the spot check over everything loaded so far,
+  replaced after every batch for dashboards to read.
 
 Batch ``n`` reads only state from batches below ``n`` and overwrites its own
 partitions, so replaying a batch after a failure gives the same result and
@@ -115,6 +117,8 @@ class IncrementalStar:
         self._write(self.spark.createDataFrame(tops, "dimension string, max_key bigint"), "keys", batch)
         fact = self._write(fact_table(new_rows, dims, small), "fact_table", batch)
         self._write(batch_quality_counts(fact), "quality", batch)
+        upto = self._read("quality").filter(F.col("batch") <= batch)
+        quality_from_counts(upto).write.mode("overwrite").parquet(f"{self.root}/quality_current")
 
     def dimension(self, name: str) -> DataFrame:
         df = self._read(name)
