@@ -20,14 +20,19 @@ from tripmart.streaming.incremental import IncrementalStar
 
 BATCH_SHIFT = 40
 
+# A batch's per-file offsets are broadcast when it holds at most this many files.
+MAX_BROADCAST_FILES = 200_000
+
 
 def _batch_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     """Conformed trip rows of one micro-batch with their global ordinal."""
     counts = batch.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per file of this batch.
-    numbered = batch.join(F.broadcast(offsets), "_file")
+    # One row per file of this batch; broadcast unless a very large backlog arrived at once.
+    if counts.count() <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    numbered = batch.join(offsets, "_file")
     ordinal = (F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_SHIFT)
                + F.col("_off") + F.col("_pos")).cast("bigint")
     present = set(batch.columns)
