@@ -195,3 +195,16 @@ def test_queries_run_on_a_published_star(spark, trips, tmp_path):
                   analytics.top_pickup_locations, analytics.monthly_revenue_trend,
                   analytics.vendor_rank_by_rate):
         assert spark_rows(query(loaded)) == spark_rows(query(built))
+
+
+def test_publish_replaces_tables_in_a_named_namespace(spark, star, tmp_path):
+    from tripmart.operators.dimensional import STAR_TABLES
+    from tripmart.sources.sinks import publish_tables
+
+    location = str(tmp_path / "warehouse")
+    first = dict(publish_tables(spark, star.tables(), "edge_star_test", location, STAR_TABLES).collect())
+    assert first == {"payment_dim": 6, "datetime_dim": 5, "location_dim": 7, "vendor_dim": 3,
+                     "rate_dim": 3, "fact_table": 6}
+    again = dict(publish_tables(spark, star.tables(), "edge_star_test", location, STAR_TABLES).collect())
+    assert again == first
+    assert spark.table("edge_star_test.fact_table").count() == 6
