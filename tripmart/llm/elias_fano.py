@@ -21,16 +21,11 @@ class EliasFano:
         upper = values >> self.width
         self.starts = np.searchsorted(upper, np.arange((top >> self.width) + 2)).astype(
             np.uint32 if self.n < 1 << 32 else np.uint64)
-        low = (values & ((1 << self.width) - 1)).astype(np.uint64)
-        packed = np.zeros(self.n * self.width // 8 + 16, np.uint8)
-        bit = np.arange(self.n, dtype=np.int64) * self.width
-        for k in range(8):  # values that begin at the same bit of a byte never overlap once shifted
-            part = bit & 7 == k
-            for byte in range((self.width + k + 7) // 8):
-                piece = (low[part] << np.uint64(k) >> np.uint64(8 * byte)) if byte < 8 else (
-                    low[part] >> np.uint64(64 - k))
-                np.bitwise_or.at(packed, (bit[part] >> 3) + byte, (piece & np.uint64(255)).astype(np.uint8))
-        self.packed = packed
+        places, packed = np.arange(self.width), []
+        for at in range(0, self.n, 1 << 16):  # a multiple of eight values fills whole bytes
+            bits = values[at:at + (1 << 16), None] >> places & 1
+            packed.append(np.packbits(bits.astype(np.uint8).ravel(), bitorder="little"))
+        self.packed = np.concatenate([*packed, np.zeros(16, np.uint8)])
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ = state | {k: mapped(state[k]) for k in ("starts", "packed")}
