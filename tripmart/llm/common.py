@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -100,3 +101,15 @@ def by_id_range(docs: DataFrame, with_next: bool = False) -> DataFrame:
     rows = F.coalesce(before, F.array(F.struct(own.alias("part"), F.lit(False).alias("is_copy"))))
     return (docs.select("*", F.inline(rows)).repartition(width, "part")
             .sortWithinPartitions("part", "is_copy", "doc_id"))
+
+
+def text_groups(texts: list[str], chars: int = 2_000_000) -> Iterator[slice]:
+    """Runs of texts with about ``chars`` characters, so that their words fit in memory together."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        if at > start and size + len(text) > chars:
+            yield slice(start, at)
+            start, size = at, 0
+        size += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))

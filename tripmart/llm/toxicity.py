@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import TERM_BYTES, balanced_sample, texts_of
+from tripmart.llm.common import TERM_BYTES, balanced_sample, text_groups, texts_of
 
 TRAINING_ROWS = 3000  # of each label, at most
 WINDOW, STEP = 48, 32  # words of a window, and from one window to the next
@@ -231,15 +231,12 @@ class ToxicityModel:
         return worst
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        docs, out, at = [words_of(t) for t in texts], np.zeros(len(texts)), 0
-        while at < len(docs):  # groups of about BATCH_WINDOWS windows
-            end, size = at, 0
-            while end < len(docs) and (end == at or size + len(docs[end]) < BATCH_WINDOWS * STEP):
-                size += len(docs[end])
-                end += 1
-            out[at:end] = sigmoid(self.slope * self.logits(docs[at:end]) + self.offset)
-            at = end
-        return np.where([bool(d) for d in docs], out, 0.0)
+        texts, out = [t or "" for t in texts], np.zeros(len(texts))
+        for part in text_groups(texts, BATCH_WINDOWS * STEP * 6):
+            docs = [words_of(t) for t in texts[part]]
+            found = sigmoid(self.slope * self.logits(docs) + self.offset)
+            out[part] = np.where([bool(d) for d in docs], found, 0.0)
+        return out
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_each: int = TRAINING_ROWS,
