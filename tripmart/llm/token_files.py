@@ -22,11 +22,12 @@ from tokenizers import Tokenizer
 
 from tripmart.llm.common import by_id_range
 
-BLOCK_IDS = 2_000_000
+BLOCK_IDS = 1_000_000
 SYMBOLS = 1 << 16  # of a block, so that each takes two bytes; a vocabulary above it takes four
-ROUNDS = 6
-LEAST_USES = 8  # a rule takes eight bytes and saves two for each use
-REMEMBERED = 1_000_000
+ROUNDS = 4
+SLOTS = 1 << 19  # for counting pairs
+LEAST_USES = 40  # a rule takes sixteen bytes with its length and saves two for each use
+REMEMBERED = 400_000  # words of a worker
 END_ID = 1
 
 FILE_SCHEMA = ("part int, block int, n_ids long, doc_ids binary, doc_ends binary, terminals int, rules binary, "
@@ -37,30 +38,36 @@ def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols, numbered from ``terminals`` on) and the remaining sequence."""
     seq, rules = ids.astype(np.uint32), []
     room = (SYMBOLS if terminals < SYMBOLS else 1 << 24) - terminals
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         if len(seq) < 2 or not room:
             break
         left, right = seq[:-1], seq[1:]
-        slot = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
-        often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= 2 * LEAST_USES)
-        pairs, which, uses = np.unique(left[often].astype(np.uint64) << np.uint64(32) | right[often],
-                                       return_inverse=True, return_counts=True)
+        mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B + 2 * turn)
+        slot = (mixed ^ mixed >> np.uint32(15)) & np.uint32(SLOTS - 1)
+        often = np.flatnonzero((np.bincount(slot, minlength=SLOTS) >= LEAST_USES)[slot])
+        slot, pair = slot[often], left[often].astype(np.uint64) << np.uint64(32) | right[often]
+        owner = np.zeros(SLOTS, np.uint64)
+        owner[slot] = pair  # of pairs that share a slot one is counted now, the others in a later round
+        own = owner[slot] == pair
+        often, slot = often[own], slot[own]
         rank = np.zeros(len(seq) + 1, np.int64)  # shifted by one: overlapping pairs go to the more frequent
-        rank[often + 1] = uses[which] * (uses[which] >= LEAST_USES)
+        rank[often + 1] = np.bincount(slot, minlength=SLOTS)[slot]
         kept = (rank[often + 1] > rank[often]) & (rank[often + 1] >= rank[np.minimum(often + 2, len(seq))])
-        uses = np.bincount(which[kept], minlength=len(pairs))
-        chosen = np.argsort(-uses, kind="stable")[:min(room, int((uses >= LEAST_USES).sum()))]
+        at, slot = often[kept], slot[kept]
+        uses = np.bincount(slot, minlength=SLOTS)
+        chosen = np.flatnonzero(uses >= LEAST_USES)
+        chosen = chosen[np.argsort(-uses[chosen], kind="stable")][:room]
         if not len(chosen):
             break
-        number = np.zeros(len(pairs), np.uint32)
+        number = np.zeros(SLOTS, np.uint32)
         number[chosen] = terminals + sum(map(len, rules)) + np.arange(len(chosen))
-        at, symbol = often[kept], number[which[kept]]
+        symbol = number[slot]
         at, symbol = at[symbol > 0], symbol[symbol > 0]
         stay = np.ones(len(seq), bool)
         stay[at + 1] = False
         seq[at] = symbol
         seq = seq[stay]
-        rules.append(np.stack([pairs[chosen] >> np.uint64(32), pairs[chosen] & np.uint64(0xFFFFFFFF)], axis=1))
+        rules.append(np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], axis=1))
         room -= len(chosen)
     return np.concatenate(rules).astype("<u4") if rules else np.zeros((0, 2), "<u4"), seq
 
@@ -113,15 +120,15 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [t.split(" ") for t in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        new = list({w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None})
+        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(ids.ids, "<u4").tobytes()
+        return [b"".join(map(self.known.__getitem__, words) if None in ids else ids)
+                for words, ids in zip(split, found)]
 
 
 _encoders: dict[int, WordEncoder] = {}  # of this worker process, by the hash of their definition
