@@ -52,7 +52,10 @@ def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:
         often, slot = often[own], slot[own]
         rank = np.zeros(len(seq) + 1, np.int64)  # shifted by one: overlapping pairs go to the more frequent
         rank[often + 1] = np.bincount(slot, minlength=SLOTS)[slot]
-        kept = (rank[often + 1] > rank[often]) & (rank[often + 1] >= rank[np.minimum(often + 2, len(seq))])
+        again = rank[often + 1] == rank[often]  # of a run, as in "aaaa", each second place is taken
+        even = (often - np.maximum.accumulate(np.where(again, 0, often))) % 2 == 0
+        kept = (again & even | (rank[often + 1] > rank[often])) & (
+            rank[often + 1] >= rank[np.minimum(often + 2, len(seq))])
         at, slot = often[kept], slot[kept]
         uses = np.bincount(slot, minlength=SLOTS)
         chosen = np.flatnonzero(uses >= LEAST_USES)
