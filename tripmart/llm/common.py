@@ -51,12 +51,16 @@ def balanced_sample(labelled: DataFrame, label: str, rows_each: int) -> DataFram
     """At most ``rows_each`` rows of every label, the first by a hash of ``doc_id``.
 
     The bound is what a model is fitted on, whatever the size of the corpus.
-    Only ids and labels are sorted; each task passes on no more than the bound.
+    Only the ids and labels of about one and a half times as many rows are sorted.
     """
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return labelled.select("doc_id", label).filter(
-        F.col(label).isNotNull() & F.col("doc_id").isNotNull()).withColumn("_rank", rank).filter(
-        F.col("_rank") <= rows_each).drop("_rank")
+    rows = labelled.select("doc_id", label).filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    draw, most = F.shiftrightunsigned(F.xxhash64("doc_id"), 34), 1 << 30
+    wanted = F.lit(False)
+    for r in rows.groupBy(label).count().collect():  # one row a label
+        least = int(min(1.0, (1.5 * rows_each + 100) / r[1]) * most)  # leaves few rows to rank
+        wanted = wanted | ((F.col(label) == F.lit(r[0])) & (draw < least))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw, "doc_id"))
+    return rows.filter(wanted).withColumn("_rank", rank).filter(F.col("_rank") <= rows_each).drop("_rank")
 
 
 def texts_of(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
