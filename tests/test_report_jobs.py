@@ -93,18 +93,3 @@ def test_csv_round_trip_keeps_input_order(spark, sf_small, tmp_path):
     got = read_trip_text(spark, out, ordinal=True).orderBy("_row_ord").toPandas()
     assert got["_row_ord"].tolist() == list(range(len(expected)))
     assert got["tpep_pickup_datetime"].tolist() == expected["tpep_pickup_datetime"].tolist()
-
-
-def test_trip_report_limit_keeps_the_first_cleaned_rows(spark, sf_small):
-    full = R.trip_report(spark, sf_small)
-    first = R.trip_report(spark, sf_small, limit=100)
-    assert first.count() == 100
-    # The first 100 cleaned rows in input order are the first 100 of the full report's rows,
-    # which come out of the same keep-first cleansing.
-    from tripmart.operators.cleansing import audited_cleanse
-    from tripmart.sources.parquet import read_trips
-
-    cleaned = audited_cleanse(read_trips(spark, os.path.join(sf_small, "trips.parquet")))
-    expected = cleaned.orderBy("_row_ord").limit(100).drop("_row_ord")
-    assert first.drop("hour").exceptAll(expected).count() == 0
-    assert full.count() == cleaned.count()

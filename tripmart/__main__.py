@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="a job parameter, e.g. --set fraction=0.05 --set seed=7")
     parser.add_argument("--master", default=None,
                         help="Spark master, e.g. local[*]; leave unset under spark-submit")
-    parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)

@@ -109,19 +109,14 @@ def run_quality_report(spark: SparkSession, path: str, out_dir: str,
 # --------------------------------------------------------------------------- analyst report
 
 def build_trip_report(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
-                      out_dir: str, limit: int | None = None) -> DataFrame:
+                      out_dir: str) -> DataFrame:
     """Write the four report tables under ``out_dir`` and return the raw-data table.
 
     raw_data: cleaned rows with their pickup hour; payment_codes: the code
     list; summary_pivot: revenue by hour and payment label (long form);
-    lookup: each cleaned row's payment name by exact lookup. By default every
-    cleaned row is used; ``limit`` keeps only the first rows in input order
-    (a top-n by ordinal, for a quick look).
+    lookup: each cleaned row's payment name by exact lookup.
     """
-    cleaned = audited_cleanse(trips)
-    if limit is not None:
-        cleaned = cleaned.orderBy(ORDINAL).limit(limit)
-    cleaned = materialize(spark, cleaned, f"{out_dir}/_cleaned")
+    cleaned = materialize(spark, audited_cleanse(trips), f"{out_dir}/_cleaned")
     raw_data = with_pickup_hour(cleaned).select(*TRIP_COLUMN_NAMES, "hour")
     raw_data = materialize(spark, raw_data, f"{out_dir}/raw_data")
     write_parquet(lookup, f"{out_dir}/payment_codes")
@@ -181,8 +176,8 @@ def payment_lookup_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_enrich(audited_cleanse(trips), lookup, small)
 
 
-def trip_report(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
-    """The analyst report tables over the audited cleaned trips (all rows by default)."""
+def trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The analyst report tables over the audited cleaned trips."""
     trips = read_trips(spark, table_path(folder, "trips"))
     return build_trip_report(spark, trips, _lookup_table(spark, folder),
-                             scratch_path(spark, "trip_report"), limit=limit)
+                             scratch_path(spark, "trip_report"))

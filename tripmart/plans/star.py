@@ -21,8 +21,9 @@ from tripmart.sources.sinks import materialize
 
 # A dimension with at most this many rows is broadcast to the fact join
 # (session setting ``tripmart.broadcastDimensionRows``). About 48 bytes per
-# row once hashed, so the default stays near 100 MB per executor.
-SMALL_DIMENSION_ROWS = 2_000_000
+# row once hashed, so the default stays near 150 MB per executor and lets
+# through a pickup-time dimension with every second of a month (2,678,400).
+SMALL_DIMENSION_ROWS = 3_000_000
 
 
 def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,

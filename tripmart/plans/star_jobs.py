@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import analytics
-from tripmart.operators.dimensional import STAR_TABLES, star_view
+from tripmart.operators.cleansing import drop_incomplete
+from tripmart.operators.dimensional import STAR_TABLES, build_dimension, star_view
 from tripmart.operators.integrity import integrity_checks
 from tripmart.operators.ordering import sequence_ids
 from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
 from tripmart.session import int_setting, scratch_path
 from tripmart.sources.parquet import read_trips, table_path
-from tripmart.sources.sinks import publish_tables
+from tripmart.sources.sinks import publish_tables, write_parquet
 
 
 def trips_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,31 +30,50 @@ def _star(spark: SparkSession, folder: str, policy: str = "pipeline", name: str
                       write_fact=write_fact, only=only, with_fact=with_fact)
 
 
-def star_build(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_star(spark: SparkSession, folder: str, policy: str, name: str, target: str | None) -> DataFrame:
+    """The fact of a newly written star. With ``target`` the six tables replace
+    those at ``target/<table>``; otherwise they stay in the job's scratch folder."""
+    star = _star(spark, folder, policy, name, write_fact=True)
+    if target is None:
+        return star.fact
+    for table, rows in star.tables().items():
+        write_parquet(rows, f"{target}/{table}")
+    return spark.read.parquet(f"{target}/fact_table")
+
+
+def star_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and write the six star tables (``pipeline`` cleansing); return the fact."""
-    return _star(spark, folder, "pipeline", "star_build", write_fact=True).fact
+    return _stored_star(spark, folder, "pipeline", "star_build", target)
 
 
-def star_build_nulls_only(spark: SparkSession, folder: str) -> DataFrame:
+def star_build_nulls_only(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The star with only incomplete rows removed (repeats kept); return the fact."""
-    return _star(spark, folder, "nulls_only", "star_nulls_only", write_fact=True).fact
+    return _stored_star(spark, folder, "nulls_only", "star_nulls_only", target)
 
 
-def audited_star_build(spark: SparkSession, folder: str) -> DataFrame:
+def audited_star_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The star over the audited cleansing; NULL codes get keys of their own."""
-    return _star(spark, folder, "audited", "star_audited", write_fact=True).fact
+    return _stored_star(spark, folder, "audited", "star_audited", target)
+
 
+def publish_star(spark: SparkSession, folder: str, namespace: str = "trip_star",
+                 location: str | None = None) -> DataFrame:
+    """Build the star and publish the six tables to ``namespace``, with row counts.
 
-def publish_star(spark: SparkSession, folder: str, namespace: str = "trip_star") -> DataFrame:
-    """Build the star and publish the six tables to ``namespace``, with row counts."""
+    The tables lie in ``location``, by default a folder of the warehouse named
+    for the namespace; each run replaces what the run before it published.
+    """
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}"
     work = scratch_path(spark, "publish_star")
     star = build_star(spark, trips_of(spark, folder), work, "pipeline")
-    return publish_tables(spark, star.tables(), namespace, location=f"{work}/published",
+    return publish_tables(spark, star.tables(), namespace, location=location,
                           order=STAR_TABLES)
 
 
 def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return _star(spark, folder, "pipeline", name, only=[name], with_fact=False).dims[name]
+    """One dimension alone. Removing repeats keeps each value's first row, so the
+    numbering is the same without it and only the dimension's columns are read."""
+    return build_dimension(drop_incomplete(trips_of(spark, folder)), name)
 
 
 def payment_dim(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,17 +26,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "tripmart",
-                  shuffle_partitions: int = 8, extra_conf: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     With ``master=None`` the master comes from ``spark-submit`` or the
-    cluster's defaults.
+    cluster's defaults; so does the number of shuffle partitions unless given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra_conf or {})
     for key, value in conf.items():

@@ -81,7 +81,7 @@ def _conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
         if isinstance(dtype, T.TimestampNTZType) and isinstance(source, T.LongType):
             # Nanoseconds since the epoch, read as a long; wall-clock value kept.
             col = F.timestamp_add(
-                "MICROSECOND", F.floor(col / F.lit(1000)),
+                "MICROSECOND", F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000"),
                 F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
             )
         exprs.append(col.cast(dtype).alias(name))
