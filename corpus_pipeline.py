@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, and ``text`` as decoded from them."""
-    bpe = byte_bpe.ByteBpe(spark, byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
     ids = byte_bpe.encode_documents(docs, bpe)
     return ids.select("doc_id", "ids", F.decode(bpe.decode(F.col("ids")), "UTF-8").alias("text"))
 

@@ -1,37 +1,44 @@
 """Byte-level BPE encoding and decoding with a given rank file.
 
-Texts repeat their words, so the merges run once for each distinct word of the
-corpus: Spark higher-order functions fold the ranked merges over the word's
-bytes, looking ranks up in a literal map. The encoded words then travel to the
-groups of documents that use them, and each document is put together there.
+Texts repeat their words, so the merges run once for each distinct word that a
+task meets: Spark higher-order functions fold the ranked merges over the word's
+bytes, looking ranks up in a literal map. A Python step before the fold picks
+each document's new words, one after it puts the documents together. All
+three run in the task that reads the texts, so nothing is shuffled and a lost
+task repeats only its own share.
 
 A *chunk* is what lies between two spaces that stand before a non-space
 character, with its leading space. The split pattern never matches across such
-a space, so encoding chunks separately equals encoding the whole text.
+a space, so splitting each distinct chunk once equals splitting the whole text.
+The words that are encoded are the pieces that the pattern makes.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import shuffle_width, written
-
 # The characters of Unicode's White_Space property, as the split pattern's \s takes them.
 SPACE = r"\t-\r \x85\xA0  -     　"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+PIECE = regex.compile(SPLIT)
 CHUNK_START = re.compile(rf" (?=[^{SPACE}])")
 
-BUCKETS = 1 << 15
-NO_MERGE = "￿"  # sorts after every token character
+GROUPS = 65537  # of pairs in the rank map; a prime, so that pairs of one group differ in their left token
+BITS = 17  # of a token in the state of a fold
+TOKEN = (1 << BITS) - 1
+PAIR = (1 << 2 * BITS) - 1
+NO_MERGE = TOKEN << 2 * BITS  # larger than any merge
+REMEMBERED = 300_000  # words of a generation; a task remembers two
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,43 +47,47 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def token_char(rank: int) -> str:
-    """A character for each token, in rank order, so comparing characters compares ranks."""
-    code = rank + 0x800
-    return chr(code if code < 0xD800 else code + 0x800)
+def rank_map(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Shifts and slots of a hash map from pairs of tokens to what they merge into.
+
+    The entry of a pair (a, b), if there is one, lies at a plus the shift of
+    the pair's group. It holds the merged token, a and b, BITS bits each.
+    """
+    groups: dict[int, list[tuple[int, int]]] = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            a, b = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if a is not None and b is not None:
+                groups.setdefault((a << BITS | b) % GROUPS, []).append((a, rank << 2 * BITS | a << BITS | b))
+    room = 2 * sum(map(len, groups.values())) + 1
+    shifts, slots = np.zeros(GROUPS, np.int64), [0] * (room + max(ranks.values()) + 1)
+    shift = 0
+    for group, entries in sorted(groups.items(), key=lambda g: -len(g[1])):
+        while any(slots[shift + a] for a, _ in entries):
+            shift = (shift + 7919) % room
+        for a, entry in entries:
+            slots[shift + a] = entry
+        shifts[group] = shift
+        shift = (shift + 7919) % room
+    return shifts, np.array(slots, np.int64)
 
 
 class ByteBpe:
     """The merge table of one vocabulary as Spark literals."""
 
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        if len(ranks) > 0xF000:
-            raise ValueError("the vocabulary has more tokens than single characters can name")
-        self.ranks = ranks
-        merges = []
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    merges.append((token_char(left) + token_char(right), token_char(rank)))
-        table = spark.createDataFrame(merges, "pair string, merged string")
-        hashed = table.select(F.pmod(F.hash("pair"), F.lit(BUCKETS)).alias("b"), "pair", "merged").collect()
-        rows = [""] * BUCKETS
-        for r in hashed:
-            rows[r.b] += f" {r.pair}{r.merged}"
-        self._rank_map = "\n".join(rows)
-        self._byte_chars = " ".join(token_char(ranks[bytes([b])]) for b in range(256))
+    def __init__(self, ranks: dict[bytes, int]):
+        if max(ranks.values()) >= GROUPS - 1:
+            raise ValueError("the vocabulary has more tokens than the rank map can tell apart")
+        self._tables = [" ".join(map(str, t.tolist())) for t in (
+            *rank_map(ranks), np.array([ranks[bytes([b])] for b in range(256)]))]
         pieces = {rank: token.hex() for token, rank in ranks.items()}
         self._pieces = " ".join(pieces.get(i, "") for i in range(max(pieces) + 1))
 
-    def encode_words(self, words: Column) -> Column:
-        """Token ids of each string in an array column, joined into one array a string."""
-        rank_map = F.split(F.lit(self._rank_map), "\n", -1)
-        byte_chars = F.split(F.lit(self._byte_chars), " ", -1)
-        return _let(rank_map, lambda table: _let(byte_chars, lambda alphabet: F.transform(
-            words, lambda word: F.flatten(F.transform(
-                F.regexp_extract_all(word, F.lit(SPLIT), F.lit(0)),
-                lambda piece: _merge(piece, table, alphabet))))))
+    def encode_pieces(self, pieces: Column) -> Column:
+        """Token ids of each string in an array column of pieces that the split pattern makes."""
+        shifts, slots, alphabet = (F.split(F.lit(t), " ", -1).cast("array<bigint>") for t in self._tables)
+        return _let(shifts, lambda x: _let(slots, lambda y: _let(alphabet, lambda z: F.transform(
+            pieces, lambda piece: _merge(piece, x, y, z)))))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of token ids stands for."""
@@ -90,51 +101,45 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _merge(piece: Column, table: Column, alphabet: Column) -> Column:
+def _merge(piece: Column, shifts: Column, slots: Column, alphabet: Column) -> Column:
     """Ids of one piece.
 
-    The state is an array with an element for each token: the token that it
-    would form with its successor (or NO_MERGE), itself, the successor. Its
-    smallest element is the next merge; only the two neighbours change.
+    The state is an array with a number for each token: from high to low bits
+    the token that it would form with its successor (or NO_MERGE), itself, the
+    successor. The smallest number is the next merge, of equal ones the first;
+    only the two neighbours change. Before the first and after the last token
+    stands TOKEN, which merges with nothing.
     """
-    def pair_state(pair: Column) -> Column:
-        row = F.element_at(table, F.pmod(F.hash(pair), F.lit(BUCKETS)) + 1)
-        at = F.instr(row, F.concat(F.lit(" "), pair))
-        known = (at > 0) & (F.char_length(pair) == 2)
-        return F.concat(F.when(known, F.substr(row, at + 3, F.lit(1))).otherwise(F.lit(NO_MERGE)), pair)
+    low = F.lit(TOKEN).cast("long")
+
+    def number(pair: Column) -> Column:
+        entry = F.get(slots, F.shiftright(pair, BITS) + F.get(shifts, pair % GROUPS))
+        return F.when(entry.bitwiseAND(F.lit(PAIR)) == pair, entry).otherwise(pair + F.lit(NO_MERGE))
 
     def step(state: Column, _: Column) -> Column:
         def apply(best: Column) -> Column:
-            merged = F.left(best, F.lit(1))
+            merged = F.shiftright(best, 2 * BITS)
 
             def at(k: Column) -> Column:
-                before = F.when(k > 1, F.array(pair_state(F.concat(
-                    F.substr(F.get(state, k - 2), F.lit(2), F.lit(1)), merged)))
-                ).otherwise(F.array().cast("array<string>"))
-                after = F.array(pair_state(F.concat(merged, F.substr(F.get(state, k), F.lit(3), F.lit(1)))))
-                return F.concat(F.slice(state, F.lit(1), F.greatest(k - 2, F.lit(0))), before, after,
+                around = F.array(F.get(state, k - 2).bitwiseAND(F.lit(PAIR - TOKEN)) + merged,
+                                 F.shiftleft(merged, BITS) + F.get(state, k).bitwiseAND(low))
+                return F.concat(F.slice(state, F.lit(1), k - 2), F.transform(around, number),
                                 F.slice(state, k + 2, F.size(state)))
 
-            return F.when(F.startswith(best, F.lit(NO_MERGE)), state).otherwise(
+            return F.when(best >= F.lit(NO_MERGE), state).otherwise(
                 _let(F.array_position(state, best).cast("int"), at))
 
         return _let(F.array_min(state), apply)
 
-    def fold(chars: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.char_length(chars)),
-                            lambda i: pair_state(F.substr(chars, i, F.lit(2))))
-        return F.aggregate(F.sequence(F.lit(1), F.char_length(chars)), pairs, step)
+    def fold(tokens: Column) -> Column:
+        pairs = F.transform(tokens, lambda a, i: F.shiftleft(a, BITS) + F.coalesce(F.get(tokens, i + 1), low))
+        return F.aggregate(F.slice(tokens, F.lit(3), F.size(tokens)), F.transform(pairs, number), step)
 
-    digits = F.hex(F.encode(piece, "UTF-8"))
-    chars = F.array_join(F.transform(
-        F.sequence(F.lit(1), F.length(digits), F.lit(2)),
-        lambda i: F.get(alphabet, F.conv(F.substr(digits, i, F.lit(2)), 16, 10).cast("int"))), "")
-
-    def rank(element: Column) -> Column:
-        code = F.ascii(F.substr(element, F.lit(2), F.lit(1))) - 0x800
-        return F.when(code < 0xD000, code).otherwise(code - 0x800)
-
-    return F.transform(_let(chars, fold), rank)
+    characters = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), "")  # one for each byte
+    tokens = F.concat(F.array(low), F.transform(characters, lambda c: F.get(alphabet, F.ascii(c))))
+    state = _let(tokens, fold)
+    return F.transform(F.slice(state, F.lit(2), F.size(state)),
+                       lambda s: F.shiftright(s, BITS).bitwiseAND(low).cast("int"))
 
 
 def chunks_of(text: str) -> list[str]:
@@ -142,6 +147,26 @@ def chunks_of(text: str) -> list[str]:
     return ([first] if first else []) + [" " + r for r in rest]
 
 
+class Memory:
+    """The latest keys of a task, with a value each.
+
+    Which keys it holds depends only on what it was asked for, so two memories
+    that see the same documents hold the same keys.
+    """
+
+    def __init__(self):
+        self.young, self.old = {}, {}
+
+    def missing(self, keys: Iterable[str]) -> set[str]:
+        """Those of ``keys`` that are new; the others stay remembered."""
+        if len(self.young) > REMEMBERED:
+            self.young, self.old = {}, self.young
+        found = set(keys).difference(self.young)
+        again = found & self.old.keys()
+        self.young.update((k, self.old[k]) for k in again)
+        return found - again
+
+
 def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row a document: its id and ``ids``, the token ids of its whole text.
@@ -149,55 +174,44 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id",
     A null text counts as empty and has no ids; repeated rows are encoded each.
     Other columns are not read, so their names cannot clash.
     """
-    groups = shuffle_width(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
-
-    packed = texts.mapInArrow(_pack, "part int, doc_id long, packed binary").repartition(groups, "part")
-    words = written(packed.mapInPandas(_distinct_words, "part int, word string"), "bpe-words")
-    encoded = written(
-        words.select("word").distinct()
-        .select("word", F.get(bpe.encode_words(F.array("word")), 0).alias("ids")), "bpe-encoded")
-    known = words.join(encoded, "word")
-
-    def put_together(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids = right["ids"].combine_chunks()
-        lengths, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy().astype("<i4").tobytes()
-        table, at = {}, 0
-        for word, n in zip(right["word"].to_pylist(), lengths.tolist()):
-            table[word] = flat[at:at + 4 * n]
-            at += 4 * n
-        unpack = zstandard.ZstdDecompressor().decompress
-        out, ends = [], [0]
-        for blob in left["packed"]:
-            row = b"".join(map(table.__getitem__, chunks_of(unpack(blob.as_py()).decode())))
-            out.append(row)
-            ends.append(ends[-1] + len(row) // 4)
-        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(out))])
-        return pa.table({"doc_id": left["doc_id"],
-                         "ids": pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), values)
-                         .cast(pa.list_(pa.int32()))})
-
-    return packed.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        put_together, "doc_id long, ids array<int>")
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        blobs = [pack(t.as_py().encode()) for t in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["part"], batch["doc_id"], pa.array(blobs, pa.binary())],
-                                         ["part", "doc_id", "packed"])
+    found = texts.mapInArrow(_new_pieces, "doc_id long, text string, pieces array<string>")
+    encoded = found.withColumn("piece_ids", bpe.encode_pieces(F.col("pieces")))
+    return encoded.mapInArrow(_put_together, "doc_id long, ids array<int>")
 
 
-def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct chunks of each group of documents, in parts of bounded size."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    seen: dict[int, set[str]] = {}
+def _new_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each text the pieces that the texts before it did not have."""
+    chunks, pieces = Memory(), Memory()
+    for batch in batches:
+        rows = []
+        for text in batch["text"].to_pylist():
+            fresh = chunks.missing(chunks_of(text))
+            chunks.young.update(dict.fromkeys(fresh))
+            new = pieces.missing(p for c in fresh for p in PIECE.findall(c))
+            pieces.young.update(dict.fromkeys(new))
+            rows.append(list(new))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(rows, pa.list_(pa.string()))],
+                                         ["doc_id", "text", "pieces"])
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of each text, from those of the pieces that came with it and the texts before it."""
+    chunks, pieces = Memory(), Memory()
     for batch in batches:
-        for part, blob in zip(batch["part"], batch["packed"]):
-            seen.setdefault(part, set()).update(chunks_of(unpack(blob).decode()))
-    for part, words in seen.items():
-        words = list(words)
-        for at in range(0, len(words), 100_000):
-            yield pd.DataFrame({"part": part, "word": words[at:at + 100_000]})
+        ids = batch["piece_ids"].flatten()
+        flat = ids.flatten().to_numpy().astype("<i4").tobytes()
+        ends = (4 * np.cumsum(ids.value_lengths().to_numpy())).tolist()
+        encoded = zip(batch["pieces"].flatten().to_pylist(), [0, *ends], ends)
+        out, sizes = [], [0]
+        for text, count in zip(batch["text"].to_pylist(), batch["pieces"].value_lengths().to_pylist()):
+            words = chunks_of(text)
+            split = {c: PIECE.findall(c) for c in chunks.missing(words)}
+            pieces.missing(p for own in split.values() for p in own)
+            pieces.young.update((piece, flat[a:b]) for piece, a, b in islice(encoded, count))
+            chunks.young.update((c, b"".join(map(pieces.young.__getitem__, own))) for c, own in split.items())
+            out.append(b"".join(map(chunks.young.__getitem__, words)))
+            sizes.append(sizes[-1] + len(out[-1]) // 4)
+        values = pa.Array.from_buffers(pa.int32(), sizes[-1], [None, pa.py_buffer(b"".join(out))])
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), values)], ["doc_id", "ids"])
