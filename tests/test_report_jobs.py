@@ -7,10 +7,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from rowcheck import assert_same_rows, duck_views, spark_rows
 from tripmart.plans import report_jobs as R
 from tripmart.plans import report_sql as S
+from tripmart.plans.report_jobs import run_quality_report
+from tripmart.sources.sinks import export_csv, read_csv_typed
 
 CASES = [
     ("revenue_pivot", R.revenue_pivot, S.REVENUE_PIVOT_SQL),
@@ -93,3 +96,19 @@ def test_csv_round_trip_keeps_input_order(spark, sf_small, tmp_path):
     got = read_trip_text(spark, out, ordinal=True).orderBy("_row_ord").toPandas()
     assert got["_row_ord"].tolist() == list(range(len(expected)))
     assert got["tpep_pickup_datetime"].tolist() == expected["tpep_pickup_datetime"].tolist()
+
+
+def test_csv_export_keeps_awkward_text(spark, tmp_path):
+    values = ["", " Y ", None, "two\nlines", "a\r\nb", 'say "hi"', '\\"', "back\\", "a,b", "NaN", "\t"]
+    rows = list(enumerate(values))
+    export_csv(spark.createDataFrame(rows, "id long, note string").repartition(2), str(tmp_path / "notes"))
+    back = read_csv_typed(spark, str(tmp_path / "notes"), [("id", T.LongType()), ("note", T.StringType())])
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_quality_report_of_other_csv_takes_the_first_sample_value(spark, tmp_path):
+    source = tmp_path / "fares.csv"
+    source.write_text("VendorID,fare_amount\n" + "".join(f"1,{20.5 - k / 100:.2f}\n" for k in range(900)))
+    run_quality_report(spark, str(source), str(tmp_path / "out"), str(tmp_path / "work"))
+    profile = spark.read.option("header", True).csv(str(tmp_path / "out" / "dq_column_profile.csv"))
+    assert {r.column_name: r.sample_value for r in profile.collect()} == {"VendorID": "1", "fare_amount": "20.5"}

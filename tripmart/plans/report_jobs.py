@@ -31,7 +31,7 @@ from tripmart.sources.sinks import (
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES, TRIP_COLUMNS
 from tripmart.session import int_setting, scratch_path
 from tripmart.sources.parquet import read_table, read_trips, table_path
-from tripmart.sources.text import accepted_rows, parse_trip_text, read_trip_text, rejected_rows
+from tripmart.sources.text import accepted_rows, parse_trip_text, read_trip_text, rejected_rows, with_text_ordinal
 
 
 # --------------------------------------------------------------------------- CSV ingest
@@ -69,7 +69,7 @@ def _source_frame(spark: SparkSession, path: str, quarantine_path: str | None):
     if set(TRIP_COLUMN_NAMES) <= set(text.columns):
         result = ingest_trip_text(spark, text, quarantine_path or f"{path}.quarantine", keep=[ORDINAL])
         return result.accepted, result.counts
-    return spark.read.option("header", True).option("inferSchema", True).csv(path), None
+    return with_text_ordinal(spark.read.option("header", True).option("inferSchema", True).csv(path)), None
 
 
 def quality_report_over(spark: SparkSession, df: DataFrame, source: str, out_dir: str,
