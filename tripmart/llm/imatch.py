@@ -2,9 +2,14 @@
 
 The lexicon keeps the terms within a band of inverse document frequency:
 neither words that stand everywhere nor words too rare to tell documents
-apart. A random hash cuts it into SLOTS disjoint subsets. A document's distinct
-lexicon terms are sorted, and each subset's terms are hashed together; small
-edits leave most of the subset hashes as they were.
+apart. Copies of a text count once there. A random hash cuts the terms into SLOTS
+disjoint subsets. A document's distinct lexicon terms are sorted, and each
+subset's terms are hashed together; small edits leave most of the subset hashes
+as they were.
+
+Where less than half of a document's terms are in the lexicon, others join them up
+to that half, in the order of their hashes. So an edit that brings in lexicon
+terms does not displace all terms that the fingerprint had.
 
 A long document would fill every subset with so many terms that any edit
 changed all of them. Its fingerprint therefore uses only each second, fourth,
@@ -24,12 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import TERM_BYTES, by_id_range
+from tripmart.llm.common import TERM_BYTES, by_id_range, written
 
 SLOTS = 64
 DIGITS = 4  # hexadecimal digits of a subset's hash
-MIN_SHARE, MAX_SHARE = 1 / 2000, 1 / 10  # of documents that a lexicon term stands in
+MIN_SHARE, MAX_SHARE = 1 / 2000, 1 / 10  # of distinct texts that a lexicon term stands in
 FLUSH_TERMS = 500_000  # distinct terms that a counting task holds before it emits them
+BROADCAST_ROWS = 2_000_000  # repeated texts up to which their ids are sent to every worker
 
 
 def terms(text: str) -> set[bytes]:
@@ -37,33 +43,48 @@ def terms(text: str) -> set[bytes]:
 
 
 def build_lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE,
-                  text_col: str = "text") -> set[bytes]:
-    """Terms that stand in between ``min_share`` and ``max_share`` of all documents.
+                  id_col: str = "doc_id", text_col: str = "text") -> set[bytes]:
+    """Terms that stand in between ``min_share`` and ``max_share`` of all distinct texts.
 
-    Each document holds a bounded number of distinct terms d on average, so
+    Each text holds a bounded number of distinct terms d on average, so
     the lexicon has at most d / min_share terms, whatever the corpus's size.
+    ``id_col`` must name a document.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(terms(text))
+            for text, weight in zip(batch["text"], batch["weight"]):
+                if weight == 1:
+                    seen.update(terms(text))
+                else:
+                    seen.update(dict.fromkeys(terms(text), weight))
                 if len(seen) > FLUSH_TERMS:
                     yield pd.DataFrame({"term": seen.keys(), "n": seen.values()})
                     seen.clear()
         yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
 
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    total = docs.count()
-    found = texts.mapInPandas(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    groups = written(texts.groupBy(F.unhex(F.md5("text")).alias("digest")).agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).drop("digest"), "distinct-texts")
+    total, repeated = groups.count(), groups.filter("copies > 1")
+    if repeated.count() <= BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+    # All copies weigh 1 together: the first one takes back what the others count too much.
+    weighed = texts.join(repeated, "doc_id", "left").select(
+        "text", F.coalesce(2 - F.col("copies"), F.lit(1)).alias("weight"))
+    found = weighed.mapInPandas(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
     band = found.filter((F.col("n") >= min_share * total) & (F.col("n") <= max(1, max_share * total)))
     return {bytes(r.term) for r in band.select("term").toLocalIterator()}
 
 
 def fingerprint(text: str, lexicon: set[bytes]) -> str:
-    """Level and subset hashes of both levels. A text without lexicon terms uses all its terms."""
+    """Level and subset hashes of both levels, over at least half of the text's terms."""
     own = terms(text)
-    kept = sorted(own & lexicon) or sorted(own)
+    kept = own & lexicon
+    missing = (len(own) + 1) // 2 - len(kept)
+    if missing > 0:
+        kept.update(sorted(own - kept, key=xxhash.xxh3_128_digest)[:missing])
+    kept = sorted(kept)
     level = (len(kept) // SLOTS).bit_length()
     subsets = [[b""] * SLOTS, [b""] * SLOTS]
     for term in kept:
