@@ -2,7 +2,8 @@
 
 Each word enters as a few numbers: how much oftener toxic documents hold the
 word, and the same for its character n-grams, which also speaks for words that
-training never met. The network reads overlapping windows that cover the whole
+training never met. A word too long for that, such as a text in a script without
+spaces, enters in pieces. The network reads overlapping windows that cover the whole
 text; the document's score is the calibrated score of its worst window. All of
 it is trained in numpy on a bounded sample of labelled documents.
 """
@@ -26,15 +27,25 @@ HIDDEN = 8
 GRAM_BUCKETS = 1 << 16
 REMEMBERED = 1_000_000
 BATCH_WINDOWS = 1024
+PIECE_GRAMS = 64  # character n-grams of one input; a word with more is cut
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(TERM_BYTES).split()
+    """Words, the long ones as pieces that overlap by three bytes, so that each n-gram is in one piece."""
+    words = (text or "").encode().translate(TERM_BYTES).split()
+    if max(map(len, words), default=0) <= PIECE_GRAMS + 1:
+        return words
+    return [piece for word in words for piece in ([word] if len(word) <= PIECE_GRAMS + 1 else pieces(word))]
 
 
-def char_grams(word: bytes) -> list[int]:
-    """Hashed runs of four bytes of a word with its ends marked."""
+def pieces(word: bytes) -> list[bytes]:
     marked = b"^" + word + b"$"
+    return [marked[k:k + PIECE_GRAMS + 3] for k in range(0, len(marked) - 3, PIECE_GRAMS)]
+
+
+def char_grams(word: bytes) -> list[int]:
+    """Hashed runs of four bytes of a word with its ends marked. Pieces of a long word have their marks."""
+    marked = word if len(word) > PIECE_GRAMS + 1 or word.endswith(b"$") else b"^" + word + b"$"
     return [zlib.crc32(marked[k:k + 4]) % GRAM_BUCKETS for k in range(max(1, len(marked) - 3))]
 
 
@@ -65,7 +76,7 @@ class WordInputs:
         self.grams = log_odds(grams[1], grams[0], n[1], n[0]).tolist()
 
     def row(self, word: bytes) -> tuple:
-        own = [self.grams[g] for g in char_grams(word)[:64]]
+        own = [self.grams[g] for g in char_grams(word)]
         odds = self.words.get(word)
         return odds or 0.0, max(0.0, (odds or 0.0) - 1), float(odds is None), max(own), sum(own) / len(own)
 
