@@ -1,7 +1,7 @@
 """Token ids in Re-Pair grammar files.
 
 Ids are written in ascending document order, in blocks. In each block, frequent
-pairs of neighbouring symbols are replaced by a new symbol, again and again;
+pairs of neighbouring symbols are replaced by a new symbol until none saves space;
 the block keeps these rules, the length of each symbol's expansion and the
 sequence that remains. The lengths tell which symbols hold a document's ids,
 so one document can be decoded without the rest of its block.
@@ -13,6 +13,7 @@ works on any store that Spark can write to.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ from tripmart.llm.common import by_id_range
 
 BLOCK_IDS = 1_000_000
 SYMBOLS = 1 << 16  # of a block, so that each takes two bytes; a vocabulary above it takes four
-ROUNDS = 4
 SLOTS = 1 << 19  # for counting pairs
-LEAST_USES = 40  # a rule takes sixteen bytes with its length and saves two for each use
+LEAST_USES = 9  # a rule takes sixteen bytes with its length and saves two for each use
 REMEMBERED = 400_000  # words of a worker
 END_ID = 1
 
@@ -34,15 +34,40 @@ FILE_SCHEMA = ("part int, block int, n_ids long, doc_ids binary, doc_ends binary
                "lengths binary, symbols binary, width int")
 
 
+def exact_round(seq: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places to replace, the rule of each, and the pairs that the rules stand for.
+
+    None are left out for want of a counting slot: where any pair saves space, at least one is found.
+    """
+    at, same = np.arange(len(seq) - 1), seq[:-1] == seq[1:]
+    run = at - np.maximum.accumulate(np.where(same, -1, at)) - 1  # place in a run, as in "aaaa"
+    at = at[~same | (run % 2 == 0)]
+    found, of, n = np.unique(seq[at].astype(np.uint64) << np.uint64(32) | seq[at + 1], return_inverse=True,
+                             return_counts=True)
+    often = n[of] >= LEAST_USES
+    at, of = at[often], of[often]
+    if not len(at):
+        return at, of, found[:0]
+    rank = np.zeros(len(seq) + 1, np.int64)  # of overlapping pairs the more frequent, then the first in order
+    rank[at + 1] = n[of] * len(found) + of + 1
+    kept = (rank[at + 1] >= rank[at]) & (rank[at + 1] >= rank[at + 2])
+    chosen = np.bincount(of[kept], minlength=len(found)) >= LEAST_USES
+    if not chosen.any():
+        kept[:] = True
+        chosen[of[n[of].argmax()]] = True
+    kept &= chosen[of]
+    return at[kept], (chosen.cumsum() - 1)[of[kept]], found[chosen]
+
+
 def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols, numbered from ``terminals`` on) and the remaining sequence."""
     seq, rules = ids.astype(np.uint32), []
     room = (SYMBOLS if terminals < SYMBOLS else 1 << 24) - terminals
-    for turn in range(ROUNDS):
+    for turn in count():
         if len(seq) < 2 or not room:
             break
         left, right = seq[:-1], seq[1:]
-        mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B + 2 * turn)
+        mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B + 2 * turn & 0xFFFFFFFF)
         slot = (mixed ^ mixed >> np.uint32(15)) & np.uint32(SLOTS - 1)
         often = np.flatnonzero((np.bincount(slot, minlength=SLOTS) >= LEAST_USES)[slot])
         slot, pair = slot[often], left[often].astype(np.uint64) << np.uint64(32) | right[often]
@@ -61,7 +86,7 @@ def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = np.flatnonzero(uses >= LEAST_USES)
         chosen = chosen[np.argsort(-uses[chosen], kind="stable")][:room]
         if not len(chosen):
-            break
+            break  # what is left is counted exactly
         number = np.zeros(SLOTS, np.uint32)
         number[chosen] = terminals + sum(map(len, rules)) + np.arange(len(chosen))
         symbol = number[slot]
@@ -72,6 +97,17 @@ def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:
         seq = seq[stay]
         rules.append(np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], axis=1))
         room -= len(chosen)
+    while len(seq) > 1 and room:
+        at, rule, pairs = exact_round(seq)
+        if not len(at):
+            break
+        at, rule, pairs = at[rule < room], rule[rule < room], pairs[:room]
+        stay = np.ones(len(seq), bool)
+        stay[at + 1] = False
+        seq[at] = terminals + sum(map(len, rules)) + rule
+        seq = seq[stay]
+        rules.append(np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1))
+        room -= len(pairs)
     return np.concatenate(rules).astype("<u4") if rules else np.zeros((0, 2), "<u4"), seq
 
 
