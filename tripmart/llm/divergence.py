@@ -15,6 +15,7 @@ there; everything that grows with documents or groups stays distributed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -22,17 +23,21 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import LOWER, UPPER, written
+from tripmart.llm.common import written
 from tripmart.session import scratch_path
 
-NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII characters other than letters
+# For bytes.translate: lower-cases A-Z and turns all other ASCII characters but letters into spaces.
+LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 CELLS = 1_000_000  # terms times sources that one task compares at once
 
 
-def lang_terms(text: Column, lang: Column) -> Column:
-    """The runs of letters in ``text`` (A-Z lower-cased), each behind its language and a space."""
-    words = F.split(F.translate(text, UPPER, LOWER), NOT_LETTERS)
-    return F.transform(F.array_remove(words, ""), lambda word: F.concat(lang, F.lit(" "), word))
+def lang_terms(texts: pd.Series, langs: pd.Series) -> pd.Series:
+    """The runs of letters in each text (A-Z lower-cased), one a line, each behind its language and a space."""
+    found = []
+    for text, lang in zip(texts, langs):
+        start, words = quote(lang).encode() + b" ", text.encode().translate(LETTERS).split()
+        found.append((start + (b"\n" + start).join(words)).decode() if words else "")
+    return pd.Series(found, dtype=object)
 
 
 def share(count: str, total: str) -> Column:
@@ -91,7 +96,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     """
     spark = docs.sparkSession
     rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    rows = rows.select("lang", "source", lang_terms(F.col("text"), F.col("lang")).alias("words"))
+    lines = F.pandas_udf(lang_terms, "string")(F.col("text"), F.col("lang"))
+    rows = rows.select("lang", "source", lines.alias("lines")).select(
+        "lang", "source", F.when(F.col("lines") == "", F.array().cast("array<string>")).otherwise(
+            F.split("lines", "\n")).alias("words"))
     # A fit fails without a single term, so it also sees a word that no document can hold.
     filler = spark.range(min_docs).select(F.array(F.lit("")).alias("words"))
     model = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(min_docs),
@@ -108,7 +116,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     # One row a term, with its language's count; then one row a language and one a group.
     lang_counts = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = lang_counts.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
-    groups = rows.select("lang", "source").distinct().join(
+    groups = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct().join(
         counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(
         langs, "lang", "left").select(
         "lang", "source", F.coalesce("kept", F.lit(0)).alias("kept"),
