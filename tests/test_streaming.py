@@ -6,11 +6,12 @@ import os
 import shutil
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rowcheck import assert_same_rows, spark_rows
 from tripmart.operators.analytics import fact_quality_check
-from tripmart.operators.dimensional import DIMENSION_SPECS, FACT_MEASURES, Star, star_view
+from tripmart.operators.dimensional import DIMENSION_SPECS, FACT_COLUMNS, FACT_MEASURES, Star, star_view
 from tripmart.plans import star_jobs, stream_jobs
 from tripmart.plans.star import build_star
 from tripmart.sources.parquet import read_trips
@@ -110,16 +111,34 @@ def test_merging_the_same_files_again_adds_nothing(spark, sf_small, tmp_path):
     assert names == sorted(os.path.basename(f) for f in files)
 
 
-def test_files_in_one_batch_follow_name_order(spark, sf_small, tmp_path):
-    """Three files arriving together form one batch; keys then match the batch star exactly."""
+def expected_location_keys(files: list[str]) -> dict[int, int]:
+    """Location keys by hand: file by file, new pickup zones first, over each file's complete rows."""
+    keys: dict[int, int] = {}
+    for path in files:
+        rows = pd.read_parquet(path).dropna()
+        for zone in [*rows["PULocationID"], *rows["DOLocationID"]]:
+            keys.setdefault(zone, len(keys) + 1)
+    return keys
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1, 2])
+def test_locations_are_numbered_file_by_file(spark, sf_small, tmp_path, files_per_batch):
+    """File times run against the names; neither they nor the batching change a key."""
     landing = tmp_path / "landing"
     landing.mkdir()
-    _split_files(sf_small, str(landing), 3)
-    glob = str(landing / "trips*.parquet")
-    streamed = load_star_stream(spark, glob, str(tmp_path / "state"))
-    batch = build_star(spark, read_trips(spark, glob), str(tmp_path / "batch"))
-    for name in DIMENSIONS:
+    files = _split_files(sf_small, str(landing), 3)
+    for age, path in enumerate(files):
+        os.utime(path, (10**9 - age, 10**9 - age))
+    streamed = load_star_stream(spark, f"{landing}/trips*.parquet", str(tmp_path / "state"), files_per_batch)
+    keys = expected_location_keys(files)
+    assert {r.location_id: r.location_key for r in streamed.dimension("location_dim").collect()} == keys
+    merged = stream_jobs.dimension_merge(spark, str(landing)).filter("dimension = 'location_dim'")
+    assert {int(r.natural_value): r.surrogate_key for r in merged.collect()} == keys
+
+    batch = build_star(spark, read_trips(spark, f"{landing}/trips*.parquet"), str(tmp_path / "batch"))
+    for name in set(DIMENSIONS) - {"location_dim"}:
         key, value = DIMENSION_SPECS[name]
         assert_same_rows(spark_rows(streamed.dimension(name).select(key, value)),
                          spark_rows(batch.dims[name].select(key, value)))
-    assert_same_rows(spark_rows(streamed.fact()), spark_rows(batch.fact))
+    kept = [c for c in FACT_COLUMNS if "location" not in c]
+    assert_same_rows(spark_rows(streamed.fact().select(*kept)), spark_rows(batch.fact.select(*kept)))

@@ -28,6 +28,13 @@ from tripmart.schema import ORDINAL, PAYMENT_LABELS, RATE_LABELS, VENDOR_LABELS
 # high bits of one order value, the first-seen ordinal into the low bits.
 _ROLE_SHIFT = 1 << 62
 
+# A dimension is broadcast to the fact join while its hashed keys take at most
+# BROADCAST_BYTES of an executor's memory: up to this many rows, which the
+# session setting ``tripmart.broadcastDimensionRows`` can change. A pickup-time
+# dimension holds every second of two months.
+BROADCAST_BYTES, HASHED_ROW_BYTES = 512 << 20, 96
+SMALL_DIMENSION_ROWS = BROADCAST_BYTES // HASHED_ROW_BYTES
+
 STAR_TABLES = ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim", "fact_table"]
 
 
@@ -41,9 +48,19 @@ DIMENSION_SPECS = {
 }
 
 
-def first_seen_candidates(rows: DataFrame, name: str, order_col: str = ORDINAL) -> DataFrame:
+def first_seen_candidates(rows: DataFrame, name: str, order_col: str = ORDINAL,
+                          file_shift: int | None = None) -> DataFrame:
     """Distinct natural values of dimension ``name`` with their first-seen order
-    value ``_first`` (the smallest ordinal; for locations, pickups come first)."""
+    value ``_first`` (the smallest ordinal; for locations, pickups come first).
+
+    With ``file_shift``, ordinals hold a file's number from that bit on, and
+    pickups come first within each file, as if the files were taken one by one.
+    """
+    if name == "location_dim" and file_shift is not None:
+        file, place = F.shiftright(order_col, file_shift), F.col(order_col).bitwiseAND((1 << file_shift) - 1)
+        order = F.shiftleft(F.shiftleft(file, 1) + F.col("_role"), file_shift) + place
+        return rows.select(order_col, F.posexplode(F.array("PULocationID", "DOLocationID"))
+                           .alias("_role", "location_id")).groupBy("location_id").agg(F.min(order).alias("_first"))
     if name == "location_dim":
         roles = rows.select(
             F.posexplode(F.array(F.col("PULocationID"), F.col("DOLocationID")))
@@ -80,12 +97,13 @@ def decorate_dimension(name: str, keyed: DataFrame) -> DataFrame:
 
 
 def build_dimension(rows: DataFrame, name: str, start: int = 1,
-                    existing: DataFrame | None = None, order_col: str = ORDINAL) -> DataFrame:
+                    existing: DataFrame | None = None, order_col: str = ORDINAL,
+                    file_shift: int | None = None) -> DataFrame:
     """Dimension ``name`` from cleansed rows: values numbered start, start+1, ...
     in first-seen order. With ``existing``, only values absent from it are
     numbered (NULL matching NULL), so existing keys never change."""
     key, value = DIMENSION_SPECS[name]
-    candidates = first_seen_candidates(rows, name, order_col)
+    candidates = first_seen_candidates(rows, name, order_col, file_shift)
     if existing is not None:
         known = existing.select(F.col(value).alias("_known")).distinct()
         candidates = candidates.join(

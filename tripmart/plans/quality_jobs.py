@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tripmart.operators import cleansing, profiling
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
 from tripmart.session import scratch_path
-from tripmart.sources.parquet import read_table, read_trips, table_path
+from tripmart.sources.parquet import read_table, read_trips, table_path, trips_path
 
 
 def _trips(spark: SparkSession, folder: str, ordinal: bool = False) -> DataFrame:
-    return read_trips(spark, table_path(folder, "trips"), ordinal=ordinal)
+    return read_trips(spark, trips_path(folder), ordinal=ordinal)
 
 
 def _table(spark: SparkSession, folder: str, name: str, ordinal: bool = False) -> DataFrame:

@@ -30,7 +30,7 @@ from tripmart.sources.sinks import (
 )
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES, TRIP_COLUMNS
 from tripmart.session import int_setting, scratch_path
-from tripmart.sources.parquet import read_table, read_trips, table_path
+from tripmart.sources.parquet import read_table, read_trips, table_path, trips_path
 from tripmart.sources.text import accepted_rows, parse_trip_text, read_trip_text, rejected_rows, with_text_ordinal
 
 
@@ -131,7 +131,7 @@ def build_trip_report(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality report over the trip Parquet file."""
     out = scratch_path(spark, "quality_report")
-    return run_quality_report(spark, table_path(folder, "trips"), out, f"{out}/_work")
+    return run_quality_report(spark, trips_path(folder), out, f"{out}/_work")
 
 
 def csv_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def csv_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def parquet_to_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trips as CSV and return the written files read back with their types."""
     out = scratch_path(spark, "trips_csv")
-    export_csv(read_trips(spark, table_path(folder, "trips"), ordinal=False), out)
+    export_csv(read_trips(spark, trips_path(folder), ordinal=False), out)
     return read_csv_typed(spark, out, TRIP_COLUMNS)
 
 
@@ -165,12 +165,12 @@ def _lookup_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    trips = read_trips(spark, table_path(folder, "trips"), ordinal=False)
+    trips = read_trips(spark, trips_path(folder), ordinal=False)
     return revenue_pivot_long(audited_cleanse(trips))
 
 
 def payment_lookup_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    trips = read_trips(spark, table_path(folder, "trips"))
+    trips = read_trips(spark, trips_path(folder))
     lookup = _lookup_table(spark, folder)
     small = lookup.count() <= int_setting(spark, "broadcastLookupRows", MAX_BROADCAST_LOOKUP_ROWS)
     return lookup_enrich(audited_cleanse(trips), lookup, small)
@@ -178,6 +178,6 @@ def payment_lookup_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """The analyst report tables over the audited cleaned trips."""
-    trips = read_trips(spark, table_path(folder, "trips"))
+    trips = read_trips(spark, trips_path(folder))
     return build_trip_report(spark, trips, _lookup_table(spark, folder),
                              scratch_path(spark, "trip_report"))

@@ -15,16 +15,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleansing import cleanse
-from tripmart.operators.dimensional import STAR_TABLES, Star, build_dimensions, fact_table
+from tripmart.operators.dimensional import (
+    SMALL_DIMENSION_ROWS,
+    STAR_TABLES,
+    Star,
+    build_dimensions,
+    fact_table,
+)
 from tripmart.session import int_setting
 from tripmart.sources.sinks import materialize
 
-# A dimension with at most this many rows is broadcast to the fact join
-# (session setting ``tripmart.broadcastDimensionRows``). About 48 bytes per
-# row once hashed, so the default stays near 150 MB per executor and lets
-# through a pickup-time dimension with every second of a month (2,678,400).
-SMALL_DIMENSION_ROWS = 3_000_000
-
 
 def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
                        write_fact: bool = False, only: list[str] | None = None,

@@ -16,12 +16,12 @@ from tripmart.operators.ordering import sequence_ids
 from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
 from tripmart.session import int_setting, scratch_path
-from tripmart.sources.parquet import read_trips, table_path
+from tripmart.sources.parquet import read_trips, trips_path
 from tripmart.sources.sinks import publish_tables, write_parquet
 
 
 def trips_of(spark: SparkSession, folder: str) -> DataFrame:
-    return read_trips(spark, table_path(folder, "trips"))
+    return read_trips(spark, trips_path(folder))
 
 
 def _star(spark: SparkSession, folder: str, policy: str = "pipeline", name: str = "star",

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rounding import ratio_rounded
 from tripmart.operators.cleansing import cleanse, data_columns
-from tripmart.operators.dimensional import build_dimension, fact_table
+from tripmart.operators.dimensional import SMALL_DIMENSION_ROWS, build_dimension, fact_table
 from tripmart.session import int_setting
+from tripmart.sources.parquet import FILE_SHIFT
 
 PICKUP = "tpep_pickup_datetime"
 DATE_PART = "pickup_date"
@@ -40,10 +41,6 @@ BY_DATE = {"seen", "datetime_dim"}
 
 DIMENSIONS = ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim"]
 
-# A dimension with at most this many rows is broadcast into the fact join
-# (session setting ``tripmart.broadcastDimensionRows``).
-SMALL_DIMENSION_ROWS = 2_000_000
-
 QUALITY_COUNTS = ["total_rows", "negative_fare_count", "zero_distance_count",
                   "missing_or_zero_passengers", "inconsistent_totals", "anomalous_rows"]
 
@@ -92,7 +89,8 @@ class IncrementalStar:
         return int(top or 0)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Fold one batch of raw trip rows (with a globally increasing ordinal) in."""
+        """Fold one batch of raw trip rows in. Their ordinals tell the file too (see
+        ``with_file_ordinal``), so that location ids are numbered file by file."""
         cleansed = cleanse(rows, "pipeline")
         # The batch's pickup dates: at most one row per calendar day.
         dates = [r[0] for r in cleansed.select(F.to_date(PICKUP)).distinct().collect()]
@@ -109,7 +107,7 @@ class IncrementalStar:
         for name in DIMENSIONS:
             existing = self._before(name, batch, dates)
             start = 1 + self._top_key(name, batch)
-            added = self._write(build_dimension(new_rows, name, start, existing), name, batch)
+            added = self._write(build_dimension(new_rows, name, start, existing, file_shift=FILE_SHIFT), name, batch)
             tops.append((name, start - 1 + added.count()))
             dims[name] = added if existing is None else existing.unionByName(added)
             if dims[name].count() <= limit:

@@ -1,9 +1,8 @@
 """Structured Streaming load of arriving trip files into the star.
 
-Trip files are read as a file stream. Each micro-batch is numbered by Spark;
-rows get the ordinal ``batch << 40 | position within the batch`` (files by
-name, then row position), so first-seen rules follow arrival order. The
-batch is then folded into ``IncrementalStar``. Progress is recorded in the
+Trip files are read as a file stream. The rows of a micro-batch are ordered by
+file name, then row position, whatever the files' times, and folded into
+``IncrementalStar``. Progress is recorded in the
 stream's checkpoint folder; after a stop, Spark replays the batch that was
 not committed and ``IncrementalStar`` overwrites that batch's output, so no
 row is lost or counted twice.
@@ -11,50 +10,40 @@ row is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.nulls import nan_as_null_columns
-from tripmart.schema import ORDINAL, TRIP_COLUMNS
+from tripmart.schema import ORDINAL
+from tripmart.sources.parquet import FILE_SHIFT, conform_trips, with_file_ordinal
 from tripmart.streaming.incremental import IncrementalStar
 
-BATCH_SHIFT = 40
-
-# A batch's per-file offsets are broadcast when it holds at most this many files.
-MAX_BROADCAST_FILES = 200_000
-
-
-def _batch_rows(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Conformed trip rows of one micro-batch with their global ordinal."""
-    counts = batch.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per file of this batch; broadcast unless a very large backlog arrived at once.
-    if counts.count() <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    numbered = batch.join(offsets, "_file")
-    ordinal = (F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_SHIFT)
-               + F.col("_off") + F.col("_pos")).cast("bigint")
-    present = set(batch.columns)
-    cols = [F.col(n).cast(t).alias(n) for n, t in TRIP_COLUMNS if n in present]
-    return nan_as_null_columns(numbered.select(ordinal.alias(ORDINAL), *cols))
+# Bits for the part of a micro-batch where its files are folded in a few at a time.
+PART_SHIFT = 20
 
 
 def start_star_stream(spark: SparkSession, source: str, root: str,
                       available_now: bool = True, files_per_batch: int | None = None):
     """Start the stream from ``source`` (a folder or glob of trip Parquet files)
-    into the star under ``root``; returns the StreamingQuery."""
+    into the star under ``root``; returns the StreamingQuery.
+
+    A micro-batch takes in all files that have arrived. With
+    ``files_per_batch`` they are folded in that many at a time, in name order,
+    which bounds the work of one step; keep the value when restarting.
+    """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source).select(
+    stream = spark.readStream.schema(schema).parquet(source).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")
     )
     star = IncrementalStar(spark, root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        star.apply(_batch_rows(batch, batch_id), batch_id)
+        rows, first = conform_trips(with_file_ordinal(batch)), batch_id << PART_SHIFT
+        if not files_per_batch:
+            return star.apply(rows, first)
+        file = F.shiftright(ORDINAL, FILE_SHIFT)
+        last = rows.agg(F.max(file)).first()[0]
+        for part, start in enumerate(range(0, 0 if last is None else last + 1, files_per_batch)):
+            star.apply(rows.filter(file.between(start, start + files_per_batch - 1)), first + part)
 
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
