@@ -27,3 +27,8 @@ def calendar_parts(ts: Column | str) -> dict[str, Column]:
         "weekday": F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.dayofweek(t)),
         "quarter": F.quarter(t),
     }
+
+
+def full_hour(ts: Column | str) -> Column:
+    """A zone-less timestamp cut to its hour, by the wall clock whatever the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))

@@ -136,10 +136,9 @@ def location_dim(rows: DataFrame) -> DataFrame:
     return build_dimension(rows, "location_dim")
 
 
-def build_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
-    """The five dimensions of the trip star, from cleansed rows with an ordinal."""
-    return {name: build_dimension(rows, name) for name in
-            ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim"]}
+def build_dimensions(rows: DataFrame, only: list[str] | None = None) -> dict[str, DataFrame]:
+    """The five dimensions of the trip star (or ``only`` some), from cleansed rows with an ordinal."""
+    return {name: build_dimension(rows, name) for name in DIMENSION_SPECS if only is None or name in only}
 
 
 def attach_key(rows: DataFrame, dim: DataFrame, natural: str, key: str,
@@ -171,13 +170,14 @@ FACT_KEYS = [
 
 
 def fact_table(rows: DataFrame, dims: dict[str, DataFrame],
-               small: set[str] | None = None) -> DataFrame:
+               small: set[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per cleansed row: surrogate keys and five measures.
 
     Keys are attached for the dimensions in ``dims`` (all five for the full
     star). ``small`` names the dimensions whose size has been checked and
     which may be broadcast; the others are joined with a shuffle (and
     adaptive execution may still broadcast them if they turn out small).
+    Columns in ``carry`` are kept in front.
     """
     small = small or set()
     out = rows
@@ -187,7 +187,7 @@ def fact_table(rows: DataFrame, dims: dict[str, DataFrame],
         dim_key = DIMENSION_SPECS[dim_name][0]
         out = attach_key(out, dims[dim_name], natural, dim_key, dim_natural=dim_natural,
                          alias=key, broadcast=dim_name in small)
-    return out.select(*[c for c in FACT_COLUMNS if c in out.columns])
+    return out.select(*carry, *[c for c in FACT_COLUMNS if c in out.columns])
 
 
 @dataclass

@@ -15,7 +15,7 @@ TRIPS_CTE = "WITH t AS (SELECT " + ", ".join(
     for n in _TRIP_NAMES
 ) + " FROM trips)\n"
 
-_ALL_PRESENT = " AND ".join(f"{n} IS NOT NULL" for n in _TRIP_NAMES)
+ALL_PRESENT = " AND ".join(f"{n} IS NOT NULL" for n in _TRIP_NAMES)
 _REQUIRED_PRESENT = ("fare_amount IS NOT NULL AND trip_distance IS NOT NULL "
                      "AND tpep_pickup_datetime IS NOT NULL")
 
@@ -30,7 +30,7 @@ RULES = [
 ]
 _ANY_VIOLATION = " OR ".join(f"coalesce({cond}, false)" for _, cond in RULES)
 
-DROP_INCOMPLETE_ROWS_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE {_ALL_PRESENT}"
+DROP_INCOMPLETE_ROWS_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE {ALL_PRESENT}"
 
 DROP_MISSING_REQUIRED_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE {_REQUIRED_PRESENT}"
 
@@ -116,14 +116,14 @@ SELECT 'raw' AS stage, CAST(COUNT(*) AS BIGINT) AS row_count, CAST(19 AS BIGINT)
        CAST(19 * COUNT(*) AS BIGINT) AS cell_count FROM t
 UNION ALL
 SELECT 'complete', CAST(COUNT(*) AS BIGINT), CAST(19 AS BIGINT), CAST(19 * COUNT(*) AS BIGINT)
-FROM t WHERE {_ALL_PRESENT}
+FROM t WHERE {ALL_PRESENT}
 """
 
 NULL_COUNTS_SQL = TRIPS_CTE + "\nUNION ALL\n".join(
     [f"SELECT 'raw' AS stage, '{n}' AS column_name, "
      f"CAST(COUNT(*) FILTER (WHERE {n} IS NULL) AS BIGINT) AS null_count FROM t" for n in _TRIP_NAMES]
     + [f"SELECT 'complete', '{n}', CAST(COUNT(*) FILTER (WHERE {n} IS NULL) AS BIGINT) "
-       f"FROM t WHERE {_ALL_PRESENT}" for n in _TRIP_NAMES]
+       f"FROM t WHERE {ALL_PRESENT}" for n in _TRIP_NAMES]
 )
 
 SCHEMA_INFO_SQL = TRIPS_CTE + "\nUNION ALL\n".join(
@@ -161,7 +161,7 @@ LINEITEM_SUMMARY_STATISTICS_SQL = _stats_sql(
 
 PAYMENT_TYPE_COUNTS_SQL = TRIPS_CTE + f"""
 SELECT payment_type, CAST(COUNT(*) AS BIGINT) AS count FROM t
-WHERE {_ALL_PRESENT}
+WHERE {ALL_PRESENT}
 GROUP BY payment_type ORDER BY count DESC, payment_type
 """
 

@@ -46,8 +46,9 @@ class IngestResult:
 def ingest_trip_text(spark: SparkSession, text: DataFrame, quarantine_path: str,
                      keep: list[str] | None = None) -> IngestResult:
     """Parse text trip rows; write rejected rows (raw text and first failing
-    column) to ``quarantine_path``; return the typed accepted rows."""
-    parsed = parse_trip_text(text)
+    column) to ``quarantine_path``; return the typed accepted rows. The text is
+    parsed once, and all results are read from what that wrote."""
+    parsed = materialize(spark, parse_trip_text(text), scratch_path(spark, "parsed_text"))
     write_parquet(rejected_rows(parsed), quarantine_path)
     counts = parsed.agg(
         F.count(F.lit(1)).alias("input_rows"),

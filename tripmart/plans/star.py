@@ -22,30 +22,29 @@ from tripmart.operators.dimensional import (
     build_dimensions,
     fact_table,
 )
+from tripmart.schema import ORDINAL
 from tripmart.session import int_setting
-from tripmart.sources.sinks import materialize
+from tripmart.sources.sinks import materialize, write_parquet
 
 
 def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
                        write_fact: bool = False, only: list[str] | None = None,
-                       with_fact: bool = True) -> Star:
+                       with_fact: bool = True, carry: tuple[str, ...] = ()) -> Star:
     """Dimensions (written under ``workdir``) and fact from materialised cleansed rows.
 
     ``only`` limits the build to the named dimensions; the fact then carries
-    only their keys (plus the measures).
+    only their keys (plus the measures, and the columns in ``carry``).
     """
     dims: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
     small: set[str] = set()
     limit = int_setting(spark, "broadcastDimensionRows", SMALL_DIMENSION_ROWS)
-    for name, dim in build_dimensions(cleansed).items():
-        if only is not None and name not in only:
-            continue
+    for name, dim in build_dimensions(cleansed, only).items():
         paths[name] = f"{workdir}/{name}"
         dims[name] = materialize(spark, dim, paths[name])
         if dims[name].count() <= limit:
             small.add(name)
-    fact = fact_table(cleansed, dims, small) if with_fact else None
+    fact = fact_table(cleansed, dims, small, carry) if with_fact else None
     if write_fact and fact is not None:
         paths["fact_table"] = f"{workdir}/fact_table"
         fact = materialize(spark, fact, paths["fact_table"])
@@ -54,19 +53,31 @@ def star_from_cleansed(spark: SparkSession, cleansed: DataFrame, workdir: str,
 
 def build_star(spark: SparkSession, trips: DataFrame, workdir: str,
                policy: str = "pipeline", write_fact: bool = False,
-               only: list[str] | None = None, with_fact: bool = True) -> Star:
+               only: list[str] | None = None, with_fact: bool = True,
+               columns: list[str] | None = None) -> Star:
     """Cleanse ``trips`` (with its ordinal) under ``policy`` and build the star.
 
     Intermediate and output tables go under ``workdir``. The fact table stays
     lazy unless ``write_fact`` is set. ``only`` limits the build to the named
     dimensions, and the fact to their keys; ``with_fact=False`` skips the fact.
+    ``columns`` are the trip columns that the dimensions and the fact need;
+    others are not written after cleansing, which looks at all of them.
     """
-    cleansed = materialize(spark, cleanse(trips, policy), f"{workdir}/cleansed")
+    kept = cleanse(trips, policy)
+    if columns is not None:
+        kept = kept.select(ORDINAL, *columns)
+    cleansed = materialize(spark, kept, f"{workdir}/cleansed")
     star = star_from_cleansed(spark, cleansed, workdir, write_fact, only, with_fact)
     star.paths["cleansed"] = f"{workdir}/cleansed"
     return star
 
 
+def write_star(star: Star, target: str) -> None:
+    """Replace the six tables at ``target/<table>`` by those of ``star``."""
+    for name, rows in star.tables().items():
+        write_parquet(rows, f"{target}/{name}")
+
+
 def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six published tables stored as Parquet folders under ``folder``."""
     return {name: spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES}

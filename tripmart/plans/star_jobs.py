@@ -1,23 +1,25 @@
 """Star-schema jobs over a folder of tables (``<folder>/trips.parquet``).
 
 Each job takes a session and the folder, and returns a DataFrame. Work
-tables go to a fresh folder under the session's checkpoint folder.
+tables go to a fresh folder under the session's checkpoint folder. The
+analytical questions can also be put to a published star, whose folder is
+``published``; nothing is then rebuilt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import analytics
-from tripmart.operators.cleansing import drop_incomplete
-from tripmart.operators.dimensional import STAR_TABLES, build_dimension, star_view
+from tripmart.operators import analytics, zones
+from tripmart.operators.cleansing import cleanse, drop_incomplete
+from tripmart.operators.dimensional import FACT_KEYS, STAR_TABLES, Star, build_dimension, star_view
 from tripmart.operators.integrity import integrity_checks
 from tripmart.operators.ordering import sequence_ids
-from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star
+from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star, load_star, write_star
 from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
-from tripmart.session import int_setting, scratch_path
+from tripmart.session import int_setting, lasting_path, scratch_path
 from tripmart.sources.parquet import read_trips, trips_path
-from tripmart.sources.sinks import publish_tables, write_parquet
+from tripmart.sources.sinks import publish_tables
 
 
 def trips_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,13 +33,10 @@ def _star(spark: SparkSession, folder: str, policy: str = "pipeline", name: str
 
 
 def _stored_star(spark: SparkSession, folder: str, policy: str, name: str, target: str | None) -> DataFrame:
-    """The fact of a newly written star. With ``target`` the six tables replace
-    those at ``target/<table>``; otherwise they stay in the job's scratch folder."""
-    star = _star(spark, folder, policy, name, write_fact=True)
-    if target is None:
-        return star.fact
-    for table, rows in star.tables().items():
-        write_parquet(rows, f"{target}/{table}")
+    """The fact of a newly built star whose six tables replace those at ``target/<table>``,
+    by default a folder of the warehouse named for the job."""
+    target = target or lasting_path(spark, name)
+    write_star(_star(spark, folder, policy, name), target)
     return spark.read.parquet(f"{target}/fact_table")
 
 
@@ -48,12 +47,12 @@ def star_build(spark: SparkSession, folder: str, target: str | None = None) -> D
 
 def star_build_nulls_only(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The star with only incomplete rows removed (repeats kept); return the fact."""
-    return _stored_star(spark, folder, "nulls_only", "star_nulls_only", target)
+    return _stored_star(spark, folder, "nulls_only", "star_build_nulls_only", target)
 
 
 def audited_star_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The star over the audited cleansing; NULL codes get keys of their own."""
-    return _stored_star(spark, folder, "audited", "star_audited", target)
+    return _stored_star(spark, folder, "audited", "audited_star_build", target)
 
 
 def publish_star(spark: SparkSession, folder: str, namespace: str = "trip_star",
@@ -63,7 +62,7 @@ def publish_star(spark: SparkSession, folder: str, namespace: str = "trip_star",
     The tables lie in ``location``, by default a folder of the warehouse named
     for the namespace; each run replaces what the run before it published.
     """
-    location = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}"
+    location = location or lasting_path(spark, namespace)
     work = scratch_path(spark, "publish_star")
     star = build_star(spark, trips_of(spark, folder), work, "pipeline")
     return publish_tables(spark, star.tables(), namespace, location=location,
@@ -108,34 +107,47 @@ def trip_ids(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("trip_id", *TRIP_COLUMN_NAMES)
 
 
-def revenue_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder, name="q_hour_weekday", only=["datetime_dim"])
-    return analytics.revenue_by_hour_weekday(star)
+def _asked(spark: SparkSession, folder: str, published: str | None, dims: list[str], measures: list[str]) -> Star:
+    """The star published at ``published``, or a new one of just these dimensions and measures."""
+    if published:
+        return load_star(spark, published)
+    natural = {column for _, dim, column, _ in FACT_KEYS if dim in dims}
+    return build_star(spark, trips_of(spark, folder), scratch_path(spark, "question"), only=dims,
+                      columns=[*sorted(natural), *measures])
 
 
-def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.payment_breakdown(_star(spark, folder, name="q_payment", only=["payment_dim"]))
+def revenue_by_hour_weekday(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    return analytics.revenue_by_hour_weekday(
+        _asked(spark, folder, published, ["datetime_dim"], ["total_amount", "trip_distance"]))
 
 
-def top_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder, name="q_top_pickup", only=["location_dim"])
-    return analytics.top_pickup_locations(star)
+def payment_breakdown(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    return analytics.payment_breakdown(
+        _asked(spark, folder, published, ["payment_dim"], ["total_amount", "tip_amount"]))
 
 
-def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder, name="q_monthly", only=["datetime_dim"])
-    return analytics.monthly_revenue_trend(star)
+def top_pickup_locations(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    return analytics.top_pickup_locations(_asked(spark, folder, published, ["location_dim"], ["total_amount"]))
 
 
-def vendor_rank_by_rate(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder, name="q_vendor_rate", only=["vendor_dim", "rate_dim"])
-    return analytics.vendor_rank_by_rate(star)
+def monthly_revenue_trend(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    return analytics.monthly_revenue_trend(_asked(spark, folder, published, ["datetime_dim"], ["total_amount"]))
 
 
-def fact_quality_check(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_rank_by_rate(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    return analytics.vendor_rank_by_rate(
+        _asked(spark, folder, published, ["vendor_dim", "rate_dim"], ["total_amount"]))
+
+
+def fact_quality_check(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
     # The check reads only measures, which the fact copies from the cleansed rows.
-    star = _star(spark, folder, name="q_fact_quality", only=[])
-    return analytics.fact_quality_check(star.fact)
+    fact = load_star(spark, published).fact if published else cleanse(trips_of(spark, folder))
+    return analytics.fact_quality_check(fact)
+
+
+def zone_pair_flows(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    """Trips and revenue for every pair of pickup and dropoff zone."""
+    return zones.zone_pair_flows(_asked(spark, folder, published, ["location_dim"], ["total_amount"]))
 
 
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:

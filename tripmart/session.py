@@ -77,6 +77,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tripmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder of the warehouse, where a job's tables stay until its next run replaces them."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
 def int_setting(spark: SparkSession, name: str, default: int) -> int:
     """An integer job setting from the session conf ``tripmart.<name>``.
 
