@@ -56,6 +56,7 @@ def rows():
 @pytest.mark.parametrize("cells", [divergence.CELLS, 7])
 def test_source_divergence(spark, rows, monkeypatch, cells):
     monkeypatch.setattr(divergence, "CELLS", cells)
+    monkeypatch.setattr(divergence, "ENTRIES", cells)
     docs = spark.createDataFrame([(i, *r, 1, "x", 2) for i, r in enumerate(rows)], SCHEMA).repartition(3)
     found = divergence.source_divergence(docs, min_docs=3, top_terms=4)
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"]

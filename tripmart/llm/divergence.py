@@ -19,6 +19,8 @@ from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from tripmart.session import scratch_path
 
 # For bytes.translate: lower-cases A-Z and turns all other ASCII characters but letters into spaces.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
+ENTRIES = 1_000_000  # vector entries that a summing task gathers before it adds them up
 CELLS = 1_000_000  # terms times sources that one task compares at once
 
 
@@ -40,6 +43,32 @@ def lang_terms(texts: pd.Series, langs: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=object)
 
 
+def sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of each (lang, source), summed over the sparse vectors of a task.
+
+    Sums are given out whenever ENTRIES entries have been gathered, so a group can occur several times.
+    """
+    numbers, keys, counts = {}, [], []
+
+    def sums() -> pa.RecordBatch:
+        key, place = np.unique(np.concatenate([np.empty(0, np.int64), *keys]), return_inverse=True)
+        total = np.bincount(place, np.concatenate([np.empty(0), *counts])).astype(np.int64)
+        langs, sources = (pa.array([g[k] for g in numbers], pa.string()) for k in (0, 1))
+        keys.clear(), counts.clear()
+        return pa.record_batch({"lang": langs.take(pa.array(key >> 32)), "source": sources.take(pa.array(key >> 32)),
+                                "term": pa.array((key & 0xFFFFFFFF).astype(np.int32)), "n": pa.array(total)})
+
+    for batch in batches:
+        group = [numbers.setdefault(g, len(numbers)) for g in zip(*(batch[c].to_pylist() for c in ("lang", "source")))]
+        lengths = pc.list_value_length(batch["indices"]).to_numpy(zero_copy_only=False)
+        terms = batch["indices"].flatten().to_numpy(zero_copy_only=False)
+        keys.append((np.repeat(np.array(group, np.int64), lengths) << 32) + terms)
+        counts.append(batch["values"].flatten().to_numpy(zero_copy_only=False))
+        if sum(map(len, keys)) > ENTRIES:
+            yield sums()
+    yield sums()
+
+
 def share(count: str, total: str) -> Column:
     """1 + floor(10^9 * (count + 1) / total), exact for totals up to 9 * 10^15.
 
@@ -97,7 +126,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     spark = docs.sparkSession
     rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     lines = F.pandas_udf(lang_terms, "string")(F.col("text"), F.col("lang"))
-    rows = rows.select("lang", "source", lines.alias("lines")).select(
+    # Written once, as the fit and the vectors both read them and no stage then needs two kinds of Python workers.
+    rows = written(rows.select("lang", "source", lines.alias("lines")), "terms").select(
         "lang", "source", F.when(F.col("lines") == "", F.array().cast("array<string>")).otherwise(
             F.split("lines", "\n")).alias("words"))
     # A fit fails without a single term, so it also sees a word that no document can hold.
@@ -109,14 +139,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("term", "word"))
 
     vectors = model.transform(rows).select("lang", "source", F.unwrap_udt("vector").alias("v"))
-    entries = vectors.select("lang", "source", F.inline(F.arrays_zip("v.indices", "v.values")))
-    counts = written(entries.toDF("lang", "source", "term", "n").groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n").cast("long")).alias("n")), "group-terms")
-
-    # One row a term, with its language's count; then one row a language and one a group.
-    lang_counts = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = lang_counts.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
-    groups = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct().join(
+    sums = vectors.select("lang", "source", "v.indices", "v.values").mapInArrow(
+        sum_vectors, "lang string, source string, term int, n long")
+    # Dealt by term alone, so that one shuffle serves a group's and a language's counts.
+    term = Window.partitionBy("term")
+    counts = written(sums.repartition("term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).select(
+        "*", F.sum("n").over(term).alias("lang_n"), (F.col("source") == F.min("source").over(term)).alias("is_first")),
+        "group-terms")
+    langs = counts.groupBy("lang").agg(F.count_if("is_first").alias("kept"), F.sum("n").alias("lang_total"))
+    groups = rows.select("lang", "source").distinct().join(
         counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(
         langs, "lang", "left").select(
         "lang", "source", F.coalesce("kept", F.lit(0)).alias("kept"),
@@ -137,12 +168,14 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
         compare, "lang string, source string, item string, value long").groupBy("lang", "source", "item").agg(
         F.sum("value").alias("value"))
 
-    usual = lang_counts.join(vocabulary, "term").select(
-        "term", "lang_n", F.substring_index("word", " ", -1).alias("item"))
-    terms = shares.join(usual, "term").withColumn("q", share("lang_n", "lang_total")).filter("p > q").select(
-        "lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
+    group = Window.partitionBy("lang", "source")
+    terms = shares.withColumn("q", share("lang_n", "lang_total")).filter("p > q").select(
+        "lang", "source", "term", F.expr("(p - q) * (p - q) div q").alias("value"))
+    # The words are looked up for the highest values alone, all ties included.
+    best = terms.withColumn("place", F.rank().over(group.orderBy(F.desc("value")))).filter(
+        F.col("place") <= top_terms).join(vocabulary, "term").withColumn("item", F.substring_index("word", " ", -1))
 
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    rank = F.row_number().over(group.orderBy(F.desc("value"), "item"))
     ranked = [part.select("lang", "source", F.lit(name).alias("part"), "item", "value", rank.alias("rank"))
-              for name, part in (("pair", pairs), ("term", terms))]
+              for name, part in (("pair", pairs), ("term", best))]
     return ranked[0].union(ranked[1].filter(F.col("rank") <= top_terms))
