@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rowcheck import assert_same_rows, duck_views, spark_rows
@@ -14,9 +15,12 @@ from tripmart.operators import outliers
 from tripmart.operators.corrections import latest_versions
 from tripmart.operators.dimensional import FACT_MEASURES, STAR_TABLES
 from tripmart.operators.synthetic import alias_table
-from tripmart.plans import feed_jobs, star_jobs, synthetic_jobs, trip_jobs, trip_sql, warehouse_jobs
+from tripmart.plans import (feed_jobs, quality_jobs, report_jobs, star_jobs, stream_jobs, synthetic_jobs,
+                            trip_jobs, trip_sql, warehouse_jobs)
+from tripmart.schema import SAMPLE_COLUMNS
 from tripmart.sources.archive import archive_trips, daily_totals, read_archive
 from tripmart.sources.parquet import read_trips, trips_path
+from tripmart.streaming.zone_revenue import start_zone_revenue, zone_revenue
 
 EXPECTED = [
     (trip_jobs.trip_corrections, trip_sql.TRIP_CORRECTIONS_SQL),
@@ -24,6 +28,8 @@ EXPECTED = [
     (trip_jobs.zone_hour_balance, trip_sql.ZONE_HOUR_BALANCE_SQL),
     (trip_jobs.trip_archive, trip_sql.TRIP_ARCHIVE_SQL),
     (star_jobs.zone_pair_flows, trip_sql.ZONE_PAIR_FLOWS_SQL),
+    (stream_jobs.live_zone_revenue, trip_sql.ZONE_REVENUE_SQL),
+    (report_jobs.sample_layout_report, trip_sql.SAMPLE_LAYOUT_REPORT_SQL),
     (feed_jobs.combined_feed_load, trip_sql.COMBINED_FEED_MEASURES_SQL),
 ]
 
@@ -38,6 +44,10 @@ def test_job_gives_expected_rows(spark, sf_small, job, sql, scale):
     if job is feed_jobs.combined_feed_load:
         assert not any(found.select([F.max(F.col(c).isNull()) for c in found.columns if "key" in c]).first())
         found = found.select("feed", *FACT_MEASURES)
+    if job is report_jobs.sample_layout_report:
+        ids = [r.row_id for r in found.select("row_id").collect()]
+        assert sorted(ids) == list(range(1, len(ids) + 1))
+        found = found.drop("row_id")
     assert_same_rows(spark_rows(found), duck_views(folder).execute(sql).fetchall())
 
 
@@ -103,6 +113,40 @@ def test_warehouse_is_replaced_and_answers_without_a_rebuild(spark, sf_small, tm
     assert values["fact_quality_check", "", "total_rows"] == spark.read.parquet(f"{tmp_path}/fact_table").count()
 
 
+def test_revenue_stream_resumes_and_ignores_late_copies(spark, sf_small, tmp_path):
+    raw = pd.read_parquet(os.path.join(sf_small, "trips.parquet"))
+    root, source = str(tmp_path / "state"), str(tmp_path / "trips-*.parquet")
+    for i, rows in enumerate([raw.iloc[:2000], raw.iloc[500:900], raw.iloc[1500:]]):
+        rows.to_parquet(tmp_path / f"trips-{9 - i}.parquet", index=False)
+        start_zone_revenue(spark, source, root).awaitTermination()
+    assert_same_rows(spark_rows(zone_revenue(spark, root)),
+                     duck_views(sf_small).execute(trip_sql.ZONE_REVENUE_SQL).fetchall())
+
+
+def test_estimated_fares(spark, sf_small, tmp_path):
+    found = trip_jobs.fare_estimate(spark, sf_small, target=str(tmp_path)).collect()
+    trips = report_jobs.payment_lookup_enrich(spark, sf_small)
+    fares = {r.row_id: r.fare_amount for r in trips.select("row_id", "fare_amount").collect()}
+    assert found and all(fares[r.row_id] == r.fare_amount and r.estimated_fare >= 0 for r in found)
+    errors = spark.read.parquet(f"{tmp_path}/error_report").first()
+    assert errors.mean_absolute_error <= errors.mean_fare_error / 2
+    assert PipelineModel.load(f"{tmp_path}/model").stages
+    with pytest.raises(ValueError, match="no earlier trips"):
+        trip_jobs.fare_estimate(spark, sf_small, cutoff="1999-01-01 00:00:00")
+
+
+def test_jobs_accept_the_sample_layout(spark, sf_small, tmp_path):
+    raw = pd.read_parquet(os.path.join(sf_small, "trips.parquet"))[SAMPLE_COLUMNS]
+    raw.to_parquet(tmp_path / "trips-000.parquet", index=False)
+    pd.read_parquet(os.path.join(sf_small, "payment_lookup.parquet")).to_parquet(tmp_path / "payment_lookup.parquet")
+    folder = str(tmp_path)
+    assert quality_jobs.first_rows_preview(spark, folder).columns == SAMPLE_COLUMNS
+    assert star_jobs.trip_ids(spark, folder).columns == ["trip_id", *SAMPLE_COLUMNS]
+    assert synthetic_jobs.sample_rows(spark, folder).columns == ["_row_ord", *SAMPLE_COLUMNS]
+    assert synthetic_jobs.inject_defects(spark, folder).columns == SAMPLE_COLUMNS
+    assert report_jobs.trip_report(spark, folder).columns == [*SAMPLE_COLUMNS, "hour"]
+
+
 def test_feed_report_accounts_for_every_row(spark, sf_small, tmp_path):
     loaded = feed_jobs.combined_feed_load(spark, sf_small, str(tmp_path)).groupBy("feed").count().collect()
     report = {r.feed: r.asDict() for r in spark.read.parquet(f"{tmp_path}/feed_report").collect()}

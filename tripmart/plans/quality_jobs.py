@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import cleansing, profiling
-from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
+from tripmart.schema import ORDINAL
 from tripmart.session import scratch_path
 from tripmart.sources.parquet import read_table, read_trips, table_path, trips_path
 
@@ -134,7 +134,7 @@ def payment_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 def first_rows_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` complete trip rows in input order (a top-n, not a full sort)."""
     complete = cleansing.drop_incomplete(_trips(spark, folder, ordinal=True))
-    return complete.orderBy(ORDINAL).limit(n).select(*TRIP_COLUMN_NAMES)
+    return complete.orderBy(ORDINAL).limit(n).drop(ORDINAL)
 
 
 def violations_by_vendor_zone(spark: SparkSession, folder: str) -> DataFrame:

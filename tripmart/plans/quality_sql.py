@@ -16,7 +16,7 @@ TRIPS_CTE = "WITH t AS (SELECT " + ", ".join(
 ) + " FROM trips)\n"
 
 ALL_PRESENT = " AND ".join(f"{n} IS NOT NULL" for n in _TRIP_NAMES)
-_REQUIRED_PRESENT = ("fare_amount IS NOT NULL AND trip_distance IS NOT NULL "
+REQUIRED_PRESENT = ("fare_amount IS NOT NULL AND trip_distance IS NOT NULL "
                      "AND tpep_pickup_datetime IS NOT NULL")
 
 # The six rules, each true on violation and false (never NULL) otherwise.
@@ -28,16 +28,16 @@ RULES = [
     ("total_less_than_fare", "total_amount < fare_amount"),
     ("dropoff_before_pickup", "tpep_dropoff_datetime < tpep_pickup_datetime"),
 ]
-_ANY_VIOLATION = " OR ".join(f"coalesce({cond}, false)" for _, cond in RULES)
+ANY_VIOLATION = " OR ".join(f"coalesce({cond}, false)" for _, cond in RULES)
 
 DROP_INCOMPLETE_ROWS_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE {ALL_PRESENT}"
 
-DROP_MISSING_REQUIRED_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE {_REQUIRED_PRESENT}"
+DROP_MISSING_REQUIRED_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE {REQUIRED_PRESENT}"
 
-DROP_RULE_VIOLATIONS_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE NOT ({_ANY_VIOLATION})"
+DROP_RULE_VIOLATIONS_SQL = TRIPS_CTE + f"SELECT * FROM t WHERE NOT ({ANY_VIOLATION})"
 
 AUDITED_CLEANSE_SQL = TRIPS_CTE + (
-    f"SELECT DISTINCT * FROM t WHERE {_REQUIRED_PRESENT} AND NOT ({_ANY_VIOLATION})"
+    f"SELECT DISTINCT * FROM t WHERE {REQUIRED_PRESENT} AND NOT ({ANY_VIOLATION})"
 )
 
 DEDUPED_ROW_COUNT_SQL = TRIPS_CTE + "SELECT COUNT(*) FROM (SELECT DISTINCT * FROM t)"
@@ -73,7 +73,7 @@ FROM s
 """
 
 
-CLEANSING_AUDIT_SQL = _audit_sql(TRIPS_CTE, _REQUIRED_PRESENT, _ANY_VIOLATION)
+CLEANSING_AUDIT_SQL = _audit_sql(TRIPS_CTE, REQUIRED_PRESENT, ANY_VIOLATION)
 
 _EVENTS_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in
                                ["event_id", "ts", "user_id", "event_type", "value", "props"])
@@ -169,7 +169,7 @@ VIOLATIONS_BY_VENDOR_ZONE_SQL = TRIPS_CTE + (
     "SELECT VendorID, PULocationID, CAST(COUNT(*) AS BIGINT) AS trip_rows, "
     + ", ".join(f"CAST(COUNT(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT) AS {name}"
                 for name, cond in RULES)
-    + f", CAST(COUNT(*) FILTER (WHERE {_ANY_VIOLATION}) AS BIGINT) AS any_violation_rows"
+    + f", CAST(COUNT(*) FILTER (WHERE {ANY_VIOLATION}) AS BIGINT) AS any_violation_rows"
     + " FROM t GROUP BY VendorID, PULocationID"
 )
 

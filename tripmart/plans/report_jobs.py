@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import quality_report as qr
-from tripmart.operators.cleansing import applicable_rules, audited_cleanse
+from tripmart.operators.cleansing import applicable_rules, audited_cleanse, data_columns
+from tripmart.operators.ordering import sequence_ids
 from tripmart.operators.reporting import (
     MAX_BROADCAST_LOOKUP_ROWS,
     lookup_enrich,
@@ -28,7 +29,7 @@ from tripmart.sources.sinks import (
     write_parquet,
     write_small_csv,
 )
-from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES, TRIP_COLUMNS
+from tripmart.schema import ORDINAL, SAMPLE_COLUMNS, TRIP_COLUMN_NAMES, TRIP_COLUMNS
 from tripmart.session import int_setting, scratch_path
 from tripmart.sources.parquet import read_table, read_trips, table_path, trips_path
 from tripmart.sources.text import accepted_rows, parse_trip_text, read_trip_text, rejected_rows, with_text_ordinal
@@ -118,7 +119,7 @@ def build_trip_report(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
     lookup: each cleaned row's payment name by exact lookup.
     """
     cleaned = materialize(spark, audited_cleanse(trips), f"{out_dir}/_cleaned")
-    raw_data = with_pickup_hour(cleaned).select(*TRIP_COLUMN_NAMES, "hour")
+    raw_data = with_pickup_hour(cleaned).select(*data_columns(cleaned), "hour")
     raw_data = materialize(spark, raw_data, f"{out_dir}/raw_data")
     write_parquet(lookup, f"{out_dir}/payment_codes")
     write_parquet(revenue_pivot_long(cleaned), f"{out_dir}/summary_pivot")
@@ -127,6 +128,28 @@ def build_trip_report(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
     return raw_data
 
 
+def build_sample_report(spark: SparkSession, rows: DataFrame, lookup: DataFrame, source: str,
+                        out_dir: str) -> DataFrame:
+    """From raw trips in the sample layout to the labelled analyst report, which is returned.
+
+    Writes the quality report's files, the payment code list and the revenue
+    pivot of the cleaned rows under ``out_dir``. Repeats are rows that are equal
+    in the columns that ``rows`` has.
+    """
+    work = scratch_path(spark, "sample_report")
+    quality_report_over(spark, rows, source, out_dir, work)
+    cleaned = materialize(spark, audited_cleanse(rows), f"{work}/cleaned")
+    write_parquet(lookup, f"{out_dir}/payment_codes")
+    write_parquet(revenue_pivot_long(cleaned), f"{out_dir}/summary_pivot")
+    labels = lookup.select(F.col("payment_type").alias("_code"), "payment_name")
+    if lookup.count() <= int_setting(spark, "broadcastLookupRows", MAX_BROADCAST_LOOKUP_ROWS):
+        labels = F.broadcast(labels)
+    numbered = with_pickup_hour(sequence_ids(cleaned, ORDINAL, "row_id", start=1))
+    report = numbered.join(labels, F.col("payment_type") == F.col("_code"), "left").select(
+        "row_id", *data_columns(cleaned), "hour", "payment_name")
+    return materialize(spark, report, f"{out_dir}/report")
+
+
 # --------------------------------------------------------------------------- jobs
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,3 +205,10 @@ def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     trips = read_trips(spark, trips_path(folder))
     return build_trip_report(spark, trips, _lookup_table(spark, folder),
                              scratch_path(spark, "trip_report"))
+
+
+def sample_layout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled report over the sample layout's columns of the folder's trips."""
+    path = trips_path(folder)
+    return build_sample_report(spark, read_trips(spark, path).select(ORDINAL, *SAMPLE_COLUMNS),
+                               _lookup_table(spark, folder), path, scratch_path(spark, "sample_layout_report"))

@@ -1,11 +1,11 @@
 """Expected-result SQL (DuckDB dialect) for the report, ingest and export jobs."""
 
-from tripmart.plans.quality_sql import RULES, TRIPS_CTE, _ANY_VIOLATION, _REQUIRED_PRESENT
+from tripmart.plans.quality_sql import RULES, TRIPS_CTE, ANY_VIOLATION, REQUIRED_PRESENT
 from tripmart.schema import TRIP_COLUMNS
 
 # Audited cleansed rows (a) over trips with NaN read as NULL (t).
 _AUDITED_CTE = TRIPS_CTE + (
-    f", a AS (SELECT DISTINCT * FROM t WHERE {_REQUIRED_PRESENT} AND NOT ({_ANY_VIOLATION}))\n"
+    f", a AS (SELECT DISTINCT * FROM t WHERE {REQUIRED_PRESENT} AND NOT ({ANY_VIOLATION}))\n"
 )
 
 REVENUE_PIVOT_SQL = _AUDITED_CTE + """
@@ -47,8 +47,8 @@ def _quality_report_sql(source_cte: str) -> str:
 m AS (
   SELECT (SELECT COUNT(*) FROM t) AS n,
          (SELECT COUNT(*) FROM d) AS nd,
-         (SELECT COUNT(*) FROM d WHERE NOT ({_REQUIRED_PRESENT})) AS nulls,
-         (SELECT COUNT(*) FROM d WHERE ({_REQUIRED_PRESENT}) AND ({_ANY_VIOLATION})) AS anomalies,
+         (SELECT COUNT(*) FROM d WHERE NOT ({REQUIRED_PRESENT})) AS nulls,
+         (SELECT COUNT(*) FROM d WHERE ({REQUIRED_PRESENT}) AND ({ANY_VIOLATION})) AS anomalies,
          {", ".join(f"(SELECT COUNT(*) FROM t WHERE coalesce({cond}, false)) AS v_{name}"
                     for name, cond in RULES)}
 ), f AS (SELECT *, nd - nulls - anomalies AS final FROM m)

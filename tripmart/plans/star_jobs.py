@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import analytics, zones
-from tripmart.operators.cleansing import cleanse, drop_incomplete
+from tripmart.operators.cleansing import cleanse, data_columns, drop_incomplete
 from tripmart.operators.dimensional import FACT_KEYS, STAR_TABLES, Star, build_dimension, star_view
 from tripmart.operators.integrity import integrity_checks
 from tripmart.operators.ordering import sequence_ids
 from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star, load_star, write_star
-from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES
+from tripmart.schema import ORDINAL
 from tripmart.session import int_setting, lasting_path, scratch_path
 from tripmart.sources.parquet import read_trips, trips_path
 from tripmart.sources.sinks import publish_tables
@@ -104,7 +104,7 @@ def trip_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed rows (``pipeline``) numbered 0, 1, 2, ... in input order."""
     star = _star(spark, folder, "pipeline", "trip_ids", only=[], with_fact=False)
     numbered = sequence_ids(star.cleansed, ORDINAL, "trip_id", start=0)
-    return numbered.select("trip_id", *TRIP_COLUMN_NAMES)
+    return numbered.select("trip_id", *data_columns(star.cleansed))
 
 
 def _asked(spark: SparkSession, folder: str, published: str | None, dims: list[str], measures: list[str]) -> Star:

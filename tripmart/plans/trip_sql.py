@@ -2,10 +2,10 @@
 
 from tripmart.operators.corrections import TRIP_KEY
 from tripmart.operators.dimensional import FACT_MEASURES
-from tripmart.plans.quality_sql import ALL_PRESENT, AUDITED_CLEANSE_SQL, TRIPS_CTE
+from tripmart.plans.quality_sql import ALL_PRESENT, ANY_VIOLATION, AUDITED_CLEANSE_SQL, REQUIRED_PRESENT, TRIPS_CTE
 from tripmart.plans.report_sql import CSV_TRIP_INGEST_SQL
 from tripmart.plans.star_sql import CLEANSED_TRIPS_CTE
-from tripmart.schema import TRIP_COLUMN_NAMES
+from tripmart.schema import SAMPLE_COLUMNS, TRIP_COLUMN_NAMES
 
 _KEY = ", ".join(TRIP_KEY)
 _CLEAN = f"clean AS ({AUDITED_CLEANSE_SQL})"
@@ -78,3 +78,18 @@ text_rows AS (SELECT * FROM parsed WHERE {ALL_PRESENT} EXCEPT SELECT * FROM c)
 SELECT 'trips', {", ".join(FACT_MEASURES)} FROM c
 UNION ALL SELECT 'trip_text', {", ".join(FACT_MEASURES)} FROM text_rows
 """
+
+ZONE_REVENUE_SQL = f"""
+WITH {_CLEAN}
+SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime), COUNT(*),
+       CAST(coalesce(SUM(CAST(round(total_amount * 100) AS BIGINT)), 0) AS DOUBLE) / 100
+FROM clean GROUP BY 1, 2
+"""
+
+# The sample layout's columns of all trips, cleaned by themselves, without their row numbers.
+SAMPLE_LAYOUT_REPORT_SQL = f"""
+{TRIPS_CTE}
+SELECT c.*, CAST(hour(tpep_pickup_datetime) AS INTEGER), payment_name
+FROM (SELECT DISTINCT {", ".join(SAMPLE_COLUMNS)} FROM t) c LEFT JOIN payment_lookup l USING (payment_type)
+WHERE {REQUIRED_PRESENT} AND NOT ({ANY_VIOLATION})
+"""

@@ -33,6 +33,12 @@ TRIP_COLUMNS: list[tuple[str, T.DataType]] = [
 
 TRIP_COLUMN_NAMES: list[str] = [name for name, _ in TRIP_COLUMNS]
 
+# The columns of sample trip files, which lack the flag and the surcharges.
+SAMPLE_COLUMNS: list[str] = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID",
+    "PULocationID", "DOLocationID", "payment_type", "fare_amount", "tip_amount", "tolls_amount", "total_amount",
+]
+
 TRIP_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRIP_COLUMNS])
 
 # Bookkeeping column: 0-based position of a row in input order
