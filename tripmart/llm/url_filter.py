@@ -33,6 +33,7 @@ class RuleArray:
         self.ends = np.cumsum([0] + [len(t) for t in texts])
         self.strings = np.frombuffer(b"".join(texts), np.uint8)
         self.blocks = np.array([verdict == BLOCK for _, verdict in rules], bool)
+        self.longest_host = max((rule.index("/") for rule, _ in rules), default=0)
         self.path_sizes = sorted({len(rule) - rule.index("/") for rule, _ in rules})
 
     def __setstate__(self, state: dict) -> None:
@@ -44,6 +45,8 @@ class RuleArray:
         keys, owner = [], []
         for row, (host, path) in enumerate(zip(hosts, paths)):
             prefixes = [path[:n] for n in self.path_sizes if n <= len(path)]
+            if len(host) > self.longest_host:  # only parent domains as short as some rule's
+                host = host[len(host) - self.longest_host - 1:].partition(".")[2]
             while host and prefixes:
                 keys += [host + p for p in prefixes]
                 owner += [row] * len(prefixes)
@@ -62,6 +65,11 @@ class RuleArray:
         return rules, verdicts
 
 
+def _precedence(rule: str | None) -> tuple[int, int]:
+    """Longer rules win; of two that are equally long, the one with the longer host."""
+    return (len(rule), rule.index("/")) if rule else (0, 0)
+
+
 def _digest(rule: str) -> int:
     return xxhash.xxh64_intdigest(rule)
 
@@ -72,7 +80,8 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], default: str
 
     ``rules`` are pairs of ``host/path`` and allow or block. A rule fits its
     host and all subdomains if the url's path starts with the rule's path; the
-    longest one wins, and ``default`` is the verdict where none fits. A null
+    longest one wins, of two equally long ones that with the longer host, and of
+    equal rules the last one. ``default`` is the verdict where none fits. A null
     url or one without ``://`` has an empty host and path, which no rule fits.
     Repeated rows are judged each; other columns are not read.
     """
@@ -91,7 +100,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], default: str
         def run(batches: Iterator[pd.DataFrame], array=array) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found, verdicts = array.value.match(batch["host"].tolist(), batch["path"].tolist())
-                better = [r is not None and len(r) > len(old or "") for r, old in zip(found, batch["rule"])]
+                better = [r is not None and _precedence(r) >= _precedence(old) for r, old in zip(found, batch["rule"])]
                 batch["rule"] = [r if b else old for r, b, old in zip(found, better, batch["rule"])]
                 batch["verdict"] = [v if b else old for v, b, old in zip(verdicts, better, batch["verdict"])]
                 yield batch
