@@ -3,6 +3,11 @@
 The stages drop poor and toxic documents, keep one document of each group of
 near copies, drop those that hold benchmark passages, and encode the rest. Each
 works on all rows that the one before it kept.
+
+A null text counts as empty. Texts without words are copies of one another, so
+one of them stays. Rows that repeat an id are one document and stay or go
+together. All columns are kept until the texts are encoded. An empty table
+passes every stage as an empty table.
 """
 
 from __future__ import annotations
