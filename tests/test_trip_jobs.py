@@ -28,6 +28,7 @@ EXPECTED = [
     (trip_jobs.zone_hour_balance, trip_sql.ZONE_HOUR_BALANCE_SQL),
     (trip_jobs.trip_archive, trip_sql.TRIP_ARCHIVE_SQL),
     (star_jobs.zone_pair_flows, trip_sql.ZONE_PAIR_FLOWS_SQL),
+    (trip_jobs.taxis_in_use, trip_sql.TAXIS_IN_USE_SQL),
     (stream_jobs.live_zone_revenue, trip_sql.ZONE_REVENUE_SQL),
     (report_jobs.sample_layout_report, trip_sql.SAMPLE_LAYOUT_REPORT_SQL),
     (feed_jobs.combined_feed_load, trip_sql.COMBINED_FEED_MEASURES_SQL),
@@ -113,6 +114,23 @@ def test_warehouse_is_replaced_and_answers_without_a_rebuild(spark, sf_small, tm
     assert values["fact_quality_check", "", "total_rows"] == spark.read.parquet(f"{tmp_path}/fact_table").count()
 
 
+def test_public_release_has_no_small_groups(spark, sf_small, tmp_path):
+    found = trip_jobs.public_trip_release(spark, sf_small, 4, str(tmp_path)).toPandas()
+    trips = trip_jobs.trip_corrections(spark, sf_small).toPandas()
+    hour = trips["tpep_pickup_datetime"].dt.floor("h")
+    day = hour.dt.floor("D")
+    levels = [[hour, "PULocationID", "DOLocationID"], [hour, "PULocationID"], [day, "PULocationID"], [day]]
+    for level, place in enumerate(levels, 1):
+        place = [p if isinstance(p, str) else p.loc[trips.index] for p in place]
+        size = trips.groupby(place)["VendorID"].transform("size")
+        own, trips = trips[size >= 4], trips[size < 4]
+        rows = found[found["level"] == level]
+        assert rows["trip_count"].sum() == len(own) and (rows["trip_count"] >= 4).all()
+        assert rows["total_revenue"].sum() == pytest.approx(own["total_amount"].sum())
+        assert len(rows) == len(rows.drop_duplicates(["period_start", "pickup_location_id", "dropoff_location_id"]))
+    assert spark.read.parquet(f"{tmp_path}/withheld").first()[0] == len(trips)
+
+
 def test_revenue_stream_resumes_and_ignores_late_copies(spark, sf_small, tmp_path):
     raw = pd.read_parquet(os.path.join(sf_small, "trips.parquet"))
     root, source = str(tmp_path / "state"), str(tmp_path / "trips-*.parquet")

@@ -93,3 +93,20 @@ SELECT c.*, CAST(hour(tpep_pickup_datetime) AS INTEGER), payment_name
 FROM (SELECT DISTINCT {", ".join(SAMPLE_COLUMNS)} FROM t) c LEFT JOIN payment_lookup l USING (payment_type)
 WHERE {REQUIRED_PRESENT} AND NOT ({ANY_VIOLATION})
 """
+
+# Every moment at which an hour's number of trips can rise, with the trips under way at it.
+TAXIS_IN_USE_SQL = f"""
+WITH {_CLEAN}, trips_once AS (
+  SELECT DISTINCT {_KEY} FROM clean WHERE tpep_pickup_datetime < tpep_dropoff_datetime
+), parts AS (
+  SELECT tpep_pickup_datetime AS s, tpep_dropoff_datetime AS e, unnest(generate_series(
+    date_trunc('hour', tpep_pickup_datetime), tpep_dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h
+  FROM trips_once
+), moments AS (SELECT DISTINCT h, greatest(s, h) AS m FROM parts),
+counts AS (SELECT m.h, m.m, COUNT(*) AS n FROM moments m JOIN parts p ON m.h = p.h AND p.s <= m.m AND p.e > m.m GROUP BY ALL),
+peaks AS (SELECT h, n, m, row_number() OVER (PARTITION BY h ORDER BY n DESC, m) AS r FROM counts),
+means AS (
+  SELECT h, SUM(epoch(least(e, h + INTERVAL 1 HOUR)) - epoch(greatest(s, h))) / 3600 AS mean_taxis FROM parts GROUP BY h
+)
+SELECT h, n, m, mean_taxis FROM peaks JOIN means USING (h) WHERE r = 1
+"""
