@@ -15,11 +15,11 @@ from tripmart.operators.cleansing import cleanse, data_columns, drop_incomplete
 from tripmart.operators.dimensional import FACT_KEYS, STAR_TABLES, Star, build_dimension, star_view
 from tripmart.operators.integrity import integrity_checks
 from tripmart.operators.ordering import sequence_ids
-from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star, load_star, write_star
+from tripmart.plans.star import SMALL_DIMENSION_ROWS, build_star, load_star, star_from_cleansed
 from tripmart.schema import ORDINAL
 from tripmart.session import int_setting, lasting_path, scratch_path
 from tripmart.sources.parquet import read_trips, trips_path
-from tripmart.sources.sinks import publish_tables
+from tripmart.sources.sinks import materialize, publish_tables
 
 
 def trips_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +35,8 @@ def _star(spark: SparkSession, folder: str, policy: str = "pipeline", name: str
 def _stored_star(spark: SparkSession, folder: str, policy: str, name: str, target: str | None) -> DataFrame:
     """The fact of a newly built star whose six tables replace those at ``target/<table>``,
     by default a folder of the warehouse named for the job."""
-    target = target or lasting_path(spark, name)
-    write_star(_star(spark, folder, policy, name), target)
-    return spark.read.parquet(f"{target}/fact_table")
+    cleansed = materialize(spark, cleanse(trips_of(spark, folder), policy), scratch_path(spark, name))
+    return star_from_cleansed(spark, cleansed, target or lasting_path(spark, name), write_fact=True).fact
 
 
 def star_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
