@@ -1,4 +1,4 @@
-"""Published stars, single dimensions and exact nanosecond timestamps, on made-up or given trips."""
+"""Published stars, single dimensions, column profiles and nanosecond timestamps, on made-up or given trips."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tripmart.operators.dimensional import STAR_TABLES
-from tripmart.plans import star_jobs
+from rowcheck import assert_same_rows, duck_views, spark_rows
+from tripmart.operators.dimensional import FACT_MEASURES, STAR_TABLES, star_view
+from tripmart.plans import quality_jobs, quality_sql, report_jobs, star_jobs
 from tripmart.plans.star import load_star
 from tripmart.plans.stream_jobs import dimension_rows
 from tripmart.sources.parquet import read_trips
@@ -61,3 +62,42 @@ def test_nanoseconds_keep_every_microsecond(spark, tmp_path):
 def test_dimensions_before_any_trip_are_empty(spark, tmp_path):
     rows = dimension_rows(IncrementalStar(spark, str(tmp_path / "empty")))
     assert rows.count() == 0 and rows.columns == ["dimension", "surrogate_key", "natural_value"]
+
+
+def test_nanosecond_times_reach_the_quality_report(spark, sf_small, tmp_path):
+    setting = "spark.sql.legacy.parquet.nanosAsLong"
+    before = spark.conf.get(setting, None)
+    trips = pd.read_parquet(os.path.join(sf_small, "trips.parquet")).head(400)
+    for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        trips[name] = trips[name].dt.floor("D").astype("datetime64[ns]") + pd.Timedelta(hours=3)
+    path = str(tmp_path / "trips.parquet")
+    pq.write_table(pa.Table.from_pandas(trips, preserve_index=False), path, version="2.6")
+    report_jobs.run_quality_report(spark, path, str(tmp_path / "out")).collect()
+    cleaned = spark.read.parquet(f"{tmp_path}/out/cleaned_tripdata.parquet")
+    assert cleaned.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
+    assert {r[0].hour for r in cleaned.select("tpep_pickup_datetime").collect()} == {3}
+    assert spark.conf.get(setting, None) == before
+
+
+@pytest.mark.parametrize("job,rows", [
+    (star_jobs.star_build_nulls_only, quality_sql.DROP_INCOMPLETE_ROWS_SQL),
+    (star_jobs.audited_star_build, quality_sql.AUDITED_CLEANSE_SQL)])
+def test_stars_under_other_policies_keep_their_rows(spark, sf_small, tmp_path, job, rows):
+    job(spark, sf_small, target=str(tmp_path)).count()
+    star = load_star(spark, str(tmp_path))
+    natural = ["VendorID", "tpep_pickup_datetime", "payment_type", "PULocationID", "DOLocationID", "RatecodeID",
+               *FACT_MEASURES]
+    assert_same_rows(spark_rows(star_view(star).select(natural)),
+                     duck_views(sf_small).execute(f"SELECT {', '.join(natural)} FROM ({rows})").fetchall())
+
+
+@pytest.mark.parametrize("table,job", [
+    ("lineitem", quality_jobs.lineitem_column_profile), ("events", quality_jobs.events_column_profile),
+    ("documents", quality_jobs.documents_column_profile)])
+def test_generic_column_profiles(spark, sf_small, table, job):
+    data = pd.read_parquet(os.path.join(sf_small, f"{table}.parquet"))
+    found = {r.column_name: r for r in job(spark, sf_small).collect()}
+    assert list(found) == list(data.columns)
+    for name, row in found.items():
+        assert (row.null_count, row.unique_count) == (data[name].isna().sum(), data[name].nunique())
+        assert row.null_pct == pytest.approx(100 * data[name].isna().mean(), abs=0.005)
