@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from rowcheck import assert_same_rows, duck_views, spark_rows
 from tripmart.operators import outliers
 from tripmart.operators.corrections import latest_versions
+from tripmart.operators.demand import forecast_week, learn_demand
 from tripmart.operators.dimensional import FACT_MEASURES, STAR_TABLES
 from tripmart.operators.synthetic import alias_table
 from tripmart.plans import (feed_jobs, quality_jobs, report_jobs, star_jobs, stream_jobs, synthetic_jobs,
@@ -153,6 +155,40 @@ def test_estimated_fares(spark, sf_small, tmp_path):
         trip_jobs.fare_estimate(spark, sf_small, cutoff="1999-01-01 00:00:00")
 
 
+def test_forecast_demand(spark, sf_medium, tmp_path):
+    target = str(tmp_path / "forecast")
+    found = trip_jobs.demand_forecast(spark, sf_medium, target=target).toPandas()
+    trips = quality_jobs.audited_cleanse(spark, sf_medium).select("PULocationID", "tpep_pickup_datetime").toPandas()
+    start = pd.Timestamp("2026-01-25")
+    earlier, later = (trips[side] for side in (trips.tpep_pickup_datetime < start, trips.tpep_pickup_datetime >= start))
+    assert len(found) == earlier.PULocationID.nunique() * 168 == len(found.drop_duplicates(
+        ["pickup_location_id", "hour_start"]))
+    made = later.groupby(["PULocationID", later.tpep_pickup_datetime.dt.floor("h")]).size().to_dict()
+    hours = zip(found.pickup_location_id, found.hour_start)
+    assert found.trip_count.tolist() == [made.get(hour, 0) for hour in hours]
+    assert found.hour_start.min() == start and (found.expected_trips >= 0).all()
+    recent = earlier[earlier.tpep_pickup_datetime >= start - pd.Timedelta(days=21)]
+    flat = found.pickup_location_id.map(recent.PULocationID.value_counts() / 504).fillna(0)
+    errors = spark.read.parquet(f"{target}/error_report").first()
+    assert errors.flat_squared_error == pytest.approx(((flat - found.trip_count) ** 2).sum())
+    assert errors.squared_error == pytest.approx(((found.expected_trips - found.trip_count) ** 2).sum())
+    assert errors.squared_error <= 0.9 * errors.flat_squared_error
+    with pytest.raises(ValueError, match="no earlier trips"):
+        trip_jobs.demand_forecast(spark, sf_medium, cutoff="1999-01-01 00:00:00")
+
+
+def test_forecast_reads_no_later_trip_and_starts_at_a_full_hour(spark):
+    """Made-up pickups; zone 2 had its last trips long before the weeks that are learned from."""
+    start = datetime(2026, 1, 24, 23, 30)
+    rows = [(1, start - timedelta(hours=h)) for h in range(1, 500, 3)] + [(2, datetime(2025, 6, 1))]
+    later = [(1, start + timedelta(hours=h)) for h in range(90)] + [(3, start)]
+    schema = "PULocationID long, tpep_pickup_datetime timestamp_ntz"
+    first, second = (sorted(map(tuple, forecast_week(learn_demand(
+        spark.createDataFrame(given, schema), start), start).collect())) for given in (rows, rows + later))
+    assert first == second and len(first) == 2 * 168
+    assert first[0][1] == datetime(2026, 1, 25) and sum(r[2] for r in first if r[0] == 2) == 0
+
+
 def test_jobs_accept_the_sample_layout(spark, sf_small, tmp_path):
     raw = pd.read_parquet(os.path.join(sf_small, "trips.parquet"))[SAMPLE_COLUMNS]
     raw.to_parquet(tmp_path / "trips-000.parquet", index=False)
