@@ -1,37 +1,69 @@
 """Byte-level BPE encoding and decoding with a given rank file.
 
-Texts repeat their words, so the merges run once for each distinct word of the
-corpus: Spark higher-order functions fold the ranked merges over the word's
-bytes, looking ranks up in a literal map. The encoded words then travel to the
-groups of documents that use them, and each document is put together there.
+Texts repeat their pieces (words, numbers, runs of signs), so the merges run once
+for a piece and not for each of its uses: Spark higher-order functions fold the
+ranked merges over the piece's bytes, looking ranks up in a literal map.
+
+1. Each block of texts lists its distinct pieces. Those that most blocks share are
+   encoded once for the whole corpus, into a table of bounded size.
+2. Each block looks its pieces up there, and the fold encodes those that it lacks
+   where they are. Texts never leave the task that reads them.
+
+A fold takes time with the square of a piece's length. Pieces of more than
+``LONG`` characters, such as a page without spaces, are merged with a heap.
 
 A *chunk* is what lies between two spaces that stand before a non-space
 character, with its leading space. The split pattern never matches across such
-a space, so encoding chunks separately equals encoding the whole text.
+a space, so splitting chunks separately equals splitting the whole text.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-import zstandard
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import shuffle_width, written
+from tripmart.llm.common import text_groups, written
 
 # The characters of Unicode's White_Space property, as the split pattern's \s takes them.
-SPACE = r"\t-\r \x85\xA0  -     　"
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-         rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_START = re.compile(rf" (?=[^{SPACE}])")
 
+BLOCK_CHARS = 4_000_000
+LONG = 64
+COMMON_PIECES = 500_000  # of at most LONG characters each, so their table takes well under 200 MB
 BUCKETS = 1 << 15
-NO_MERGE = "￿"  # sorts after every token character
+NO_MERGE = "\uFFFF"  # sorts after every token character
+
+
+@functools.cache
+def split_pattern() -> str:
+    """``PATTERN`` for Python's ``re``, with the letters and numbers that tiktoken's own tables hold.
+
+    Those tables differ between Unicode versions. A vocabulary that joins "a" (or
+    "1") to any byte shows which characters the library keeps in one piece with it.
+    """
+    codes = np.concatenate([np.arange(0x80, 0xD800), np.arange(0xE000, 0x40000)])  # no letters lie beyond
+    classes = []
+    for lead, ascii_part in (("a", "A-Za-z"), ("1", "0-9")):
+        ranks = {bytes([b]): b for b in range(256)} | {lead.encode() + bytes([b]): 256 + b for b in range(0x80, 256)}
+        library = tiktoken.Encoding("classes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ids = np.array(library.encode_ordinary("".join(f"{lead}{chr(c)}\n" for c in codes)))
+        members = codes[ids[(ids == ord(lead)) | (ids >= 256)] >= 256]
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        classes.append(ascii_part + "".join(rf"\U{r[0]:08X}-\U{r[-1]:08X}" for r in runs))
+    letters, numbers = classes
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACE}{letters}{numbers}]+"
+            rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,7 +79,7 @@ def token_char(rank: int) -> str:
 
 
 class ByteBpe:
-    """The merge table of one vocabulary as Spark literals."""
+    """The merge table of one vocabulary as Spark literals; it can hold 61,440 tokens."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         if len(ranks) > 0xF000:
@@ -69,14 +101,12 @@ class ByteBpe:
         pieces = {rank: token.hex() for token, rank in ranks.items()}
         self._pieces = " ".join(pieces.get(i, "") for i in range(max(pieces) + 1))
 
-    def encode_words(self, words: Column) -> Column:
-        """Token ids of each string in an array column, joined into one array a string."""
+    def encode_pieces(self, pieces: Column) -> Column:
+        """An array of token ids for each string of an array column; a string is merged as one piece."""
         rank_map = F.split(F.lit(self._rank_map), "\n", -1)
         byte_chars = F.split(F.lit(self._byte_chars), " ", -1)
         return _let(rank_map, lambda table: _let(byte_chars, lambda alphabet: F.transform(
-            words, lambda word: F.flatten(F.transform(
-                F.regexp_extract_all(word, F.lit(SPLIT), F.lit(0)),
-                lambda piece: _merge(piece, table, alphabet))))))
+            pieces, lambda piece: _merge(piece, table, alphabet))))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of token ids stands for."""
@@ -142,6 +172,90 @@ def chunks_of(text: str) -> list[str]:
     return ([first] if first else []) + [" " + r for r in rest]
 
 
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one piece of any length: the lowest rank merges first, and of equal ones the leftmost."""
+    n = len(piece)
+    after, before = list(range(1, n + 1)), list(range(-1, n))  # where the next and the last token start
+    heap: list[tuple[int, int, int]] = []
+
+    def offer(at: int) -> None:
+        if at >= 0 and after[at] < n:
+            end = after[after[at]]
+            rank = ranks.get(piece[at:end])
+            if rank is not None:
+                heappush(heap, (rank, at, end))
+
+    for at in range(n):
+        offer(at)
+    while heap:
+        _, at, end = heappop(heap)
+        middle = after[at]
+        if 0 < middle < n and after[middle] == end:
+            after[at], after[middle], before[end] = end, 0, at
+            offer(at)
+            offer(before[at])
+    ids, at = [], 0
+    while at < n:
+        ids.append(ranks[piece[at:after[at]]])
+        at = after[at]
+    return ids
+
+
+def common_pieces(texts: DataFrame, bpe: ByteBpe, most: int = COMMON_PIECES) -> dict[str, bytes]:
+    """Ids of the pieces that occur in the most blocks of texts, ``most`` pieces at most.
+
+    Pieces of a single block gain nothing from the table and are left out.
+    """
+    pattern = split_pattern()
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = re.compile(pattern).findall
+        for batch in batches:
+            column = batch["text"].to_pylist()
+            for group in text_groups(column, BLOCK_CHARS):
+                pieces = {p for chunk in set().union(*map(chunks_of, column[group])) for p in split(chunk)}
+                yield pa.RecordBatch.from_arrays([pa.array([p for p in pieces if len(p) <= LONG], pa.string())],
+                                                 ["piece"])
+
+    counted = written(
+        texts.select("text").mapInArrow(distinct, "piece string").groupBy("piece").count()
+        .filter("count > 1").withColumn("level", F.floor(F.log2("count")).cast("int")), "bpe-pieces")
+    least, room = 64, most
+    for level, pieces in sorted(counted.groupBy("level").count().collect(), reverse=True):  # at most 64 rows
+        room -= pieces
+        if room < 0:
+            break
+        least = level
+    chosen = counted.filter(F.col("level") >= least)
+    table = chosen.select("piece", F.get(bpe.encode_pieces(F.array("piece")), 0).alias("ids")).toArrow()
+    ids = table["ids"].combine_chunks()
+    flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<i4").tobytes()
+    ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64) * 4
+    return {piece: flat[start:end] for piece, start, end in zip(
+        table["piece"].to_pylist(), [0, *ends.tolist()], ends.tolist())}
+
+
+class _BlockIds(dict):
+    """Ids of each chunk of a block, as bytes. Id -k stands for the k-th piece of ``rest``, not yet encoded."""
+
+    def __init__(self, split, common: dict[str, bytes], ranks: dict[bytes, int]):
+        super().__init__()
+        self.split, self.common, self.ranks = split, common, ranks
+        self.rest: dict[str, int] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = ids = b"".join(map(self.piece_ids, self.split(chunk)))
+        return ids
+
+    def piece_ids(self, piece: str) -> bytes:
+        if len(piece) > LONG:
+            return np.array(merge_long(piece.encode(), self.ranks), "<i4").tobytes()
+        known = self.common.get(piece)
+        if known is None:
+            known = (-self.rest.setdefault(piece, len(self.rest) + 1)).to_bytes(4, "little", signed=True)
+        return known
+
+
 def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row a document: its id and ``ids``, the token ids of its whole text.
@@ -149,55 +263,45 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id",
     A null text counts as empty and has no ids; repeated rows are encoded each.
     Other columns are not read, so their names cannot clash.
     """
-    groups = shuffle_width(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
-
-    packed = texts.mapInArrow(_pack, "part int, doc_id long, packed binary").repartition(groups, "part")
-    words = written(packed.mapInPandas(_distinct_words, "part int, word string"), "bpe-words")
-    encoded = written(
-        words.select("word").distinct()
-        .select("word", F.get(bpe.encode_words(F.array("word")), 0).alias("ids")), "bpe-encoded")
-    known = words.join(encoded, "word")
-
-    def put_together(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids = right["ids"].combine_chunks()
-        lengths, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy().astype("<i4").tobytes()
-        table, at = {}, 0
-        for word, n in zip(right["word"].to_pylist(), lengths.tolist()):
-            table[word] = flat[at:at + 4 * n]
-            at += 4 * n
-        unpack = zstandard.ZstdDecompressor().decompress
-        out, ends = [], [0]
-        for blob in left["packed"]:
-            row = b"".join(map(table.__getitem__, chunks_of(unpack(blob.as_py()).decode())))
-            out.append(row)
-            ends.append(ends[-1] + len(row) // 4)
-        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(out))])
-        return pa.table({"doc_id": left["doc_id"],
-                         "ids": pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), values)
-                         .cast(pa.list_(pa.int32()))})
-
-    return packed.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        put_together, "doc_id long, ids array<int>")
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        blobs = [pack(t.as_py().encode()) for t in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["part"], batch["doc_id"], pa.array(blobs, pa.binary())],
-                                         ["part", "doc_id", "packed"])
-
-
-def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct chunks of each group of documents, in parts of bounded size."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    seen: dict[int, set[str]] = {}
+    tables = docs.sparkSession.sparkContext.broadcast((common_pieces(texts, bpe), bpe.ranks))
+    pattern = split_pattern()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = re.compile(pattern).findall
+        for batch in batches:
+            column = batch["text"].to_pylist()
+            for group in text_groups(column, BLOCK_CHARS):
+                block = _BlockIds(split, *tables.value)
+                rows = [b"".join(map(block.__getitem__, chunks_of(text))) for text in column[group]]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_ids": [batch["doc_id"][group].to_pylist()], "sizes": [[len(row) // 4 for row in rows]],
+                    "ids": [b"".join(rows)], "rest": [list(block.rest)]}, schema=pa.schema({
+                        "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "ids": pa.binary(),
+                        "rest": pa.list_(pa.string())}))
+
+    blocks = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        look_up, "doc_ids array<long>, sizes array<int>, ids binary, rest array<string>")
+    return blocks.withColumn("rest", bpe.encode_pieces(F.col("rest"))).mapInArrow(
+        _put_together, "doc_id long, ids array<int>")
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block, with the ids of its last pieces in their places."""
     for batch in batches:
-        for part, blob in zip(batch["part"], batch["packed"]):
-            seen.setdefault(part, set()).update(chunks_of(unpack(blob).decode()))
-    for part, words in seen.items():
-        words = list(words)
-        for at in range(0, len(words), 100_000):
-            yield pd.DataFrame({"part": part, "word": words[at:at + 100_000]})
+        for doc_ids, sizes, ids, rest in zip(*(batch[name] for name in ("doc_ids", "sizes", "ids", "rest"))):
+            ids, pieces = np.frombuffer(ids.as_py(), "<i4"), rest.values
+            counts = np.append(0, pieces.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            values = pieces.flatten().to_numpy(zero_copy_only=False)
+            piece = np.maximum(-ids, 0)
+            open_ids = piece > 0
+            widths = np.where(open_ids, counts[piece], 1)
+            ends = np.append(0, np.cumsum(widths))
+            out = np.repeat(ids, widths)
+            filled = np.flatnonzero(np.repeat(open_ids, widths))
+            shift = (np.cumsum(counts) - counts)[piece] - ends[:-1]  # from a place in the block to one in values
+            out[filled] = values[filled + np.repeat(shift, widths)[filled]]
+            offsets = ends[np.append(0, np.cumsum(sizes.values.to_numpy(zero_copy_only=False), dtype=np.int64))]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids.values, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(out, pa.int32()))],
+                ["doc_id", "ids"])
