@@ -43,6 +43,8 @@ LONG = 64
 COMMON_PIECES = 500_000  # of at most LONG characters each, so their table takes well under 200 MB
 BUCKETS = 1 << 15
 NO_MERGE = "\uFFFF"  # sorts after every token character
+END = "\uFFFE"  # what follows the last token
+BYTES = "".join(map(chr, range(256)))
 
 
 @functools.cache
@@ -90,23 +92,22 @@ class ByteBpe:
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    merges.append((token_char(left) + token_char(right), token_char(rank)))
+                    merges.append((f" {token_char(left)}{token_char(right)}", token_char(rank)))
         table = spark.createDataFrame(merges, "pair string, merged string")
         hashed = table.select(F.pmod(F.hash("pair"), F.lit(BUCKETS)).alias("b"), "pair", "merged").collect()
         rows = [""] * BUCKETS
         for r in hashed:
-            rows[r.b] += f" {r.pair}{r.merged}"
-        self._rank_map = "\n".join(rows)
-        self._byte_chars = " ".join(token_char(ranks[bytes([b])]) for b in range(256))
+            rows[r.b] += r.merged + r.pair
+        self._rank_map = "\n".join(row + NO_MERGE for row in rows)
+        self._byte_chars = "".join(token_char(ranks[bytes([b])]) for b in range(256))
         pieces = {rank: token.hex() for token, rank in ranks.items()}
         self._pieces = " ".join(pieces.get(i, "") for i in range(max(pieces) + 1))
 
     def encode_pieces(self, pieces: Column) -> Column:
         """An array of token ids for each string of an array column; a string is merged as one piece."""
         rank_map = F.split(F.lit(self._rank_map), "\n", -1)
-        byte_chars = F.split(F.lit(self._byte_chars), " ", -1)
-        return _let(rank_map, lambda table: _let(byte_chars, lambda alphabet: F.transform(
-            pieces, lambda piece: _merge(piece, table, alphabet))))
+        return _let(rank_map, lambda table: F.transform(
+            pieces, lambda piece: _merge(piece, table, self._byte_chars)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of token ids stands for."""
@@ -120,18 +121,20 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _merge(piece: Column, table: Column, alphabet: Column) -> Column:
+def _merge(piece: Column, table: Column, byte_chars: str) -> Column:
     """Ids of one piece.
 
     The state is an array with an element for each token: the token that it
-    would form with its successor (or NO_MERGE), itself, the successor. Its
-    smallest element is the next merge; only the two neighbours change.
+    would form with its successor (or NO_MERGE), a space, itself, the successor.
+    Its smallest element is the next merge; only the two neighbours change.
     """
     def pair_state(pair: Column) -> Column:
-        row = F.element_at(table, F.pmod(F.hash(pair), F.lit(BUCKETS)) + 1)
-        at = F.instr(row, F.concat(F.lit(" "), pair))
-        known = (at > 0) & (F.char_length(pair) == 2)
-        return F.concat(F.when(known, F.substr(row, at + 3, F.lit(1))).otherwise(F.lit(NO_MERGE)), pair)
+        def ranked(p: Column) -> Column:
+            row = F.get(table, F.pmod(F.hash(p), F.lit(BUCKETS)))
+            # The merged token stands before its pair; without the pair this is -1, the row's last character.
+            return F.concat(F.substr(row, F.instr(row, p) - 1, F.lit(1)), p)
+
+        return _let(pair, ranked)
 
     def step(state: Column, _: Column) -> Column:
         def apply(best: Column) -> Column:
@@ -139,9 +142,10 @@ def _merge(piece: Column, table: Column, alphabet: Column) -> Column:
 
             def at(k: Column) -> Column:
                 before = F.when(k > 1, F.array(pair_state(F.concat(
-                    F.substr(F.get(state, k - 2), F.lit(2), F.lit(1)), merged)))
+                    F.lit(" "), F.substr(F.get(state, k - 2), F.lit(3), F.lit(1)), merged)))
                 ).otherwise(F.array().cast("array<string>"))
-                after = F.array(pair_state(F.concat(merged, F.substr(F.get(state, k), F.lit(3), F.lit(1)))))
+                after = F.array(pair_state(F.concat(
+                    F.lit(" "), merged, F.substr(F.get(state, k), F.lit(4), F.lit(1)))))
                 return F.concat(F.slice(state, F.lit(1), F.greatest(k - 2, F.lit(0))), before, after,
                                 F.slice(state, k + 2, F.size(state)))
 
@@ -151,17 +155,14 @@ def _merge(piece: Column, table: Column, alphabet: Column) -> Column:
         return _let(F.array_min(state), apply)
 
     def fold(chars: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.char_length(chars)),
-                            lambda i: pair_state(F.substr(chars, i, F.lit(2))))
-        return F.aggregate(F.sequence(F.lit(1), F.char_length(chars)), pairs, step)
+        places = F.sequence(F.lit(1), F.char_length(chars) - 1)
+        pairs = F.transform(places, lambda i: pair_state(F.concat(F.lit(" "), F.substr(chars, i, F.lit(2)))))
+        return F.aggregate(places, pairs, step)
 
-    digits = F.hex(F.encode(piece, "UTF-8"))
-    chars = F.array_join(F.transform(
-        F.sequence(F.lit(1), F.length(digits), F.lit(2)),
-        lambda i: F.get(alphabet, F.conv(F.substr(digits, i, F.lit(2)), 16, 10).cast("int"))), "")
+    chars = F.concat(F.translate(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), BYTES, byte_chars), F.lit(END))
 
     def rank(element: Column) -> Column:
-        code = F.ascii(F.substr(element, F.lit(2), F.lit(1))) - 0x800
+        code = F.ascii(F.substr(element, F.lit(3), F.lit(1))) - 0x800
         return F.when(code < 0xD000, code).otherwise(code - 0x800)
 
     return F.transform(_let(chars, fold), rank)
@@ -219,9 +220,9 @@ def common_pieces(texts: DataFrame, bpe: ByteBpe, most: int = COMMON_PIECES) ->
 
     counted = written(
         texts.select("text").mapInArrow(distinct, "piece string").groupBy("piece").count()
-        .filter("count > 1").withColumn("level", F.floor(F.log2("count")).cast("int")), "bpe-pieces")
-    least, room = 64, most
-    for level, pieces in sorted(counted.groupBy("level").count().collect(), reverse=True):  # at most 64 rows
+        .filter("count > 1").withColumn("level", F.floor(4 * F.log2("count")).cast("int")), "bpe-pieces")
+    least, room = 256, most
+    for level, pieces in sorted(counted.groupBy("level").count().collect(), reverse=True):  # at most 256 rows
         room -= pieces
         if room < 0:
             break
