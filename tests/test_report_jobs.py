@@ -112,3 +112,12 @@ def test_quality_report_of_other_csv_takes_the_first_sample_value(spark, tmp_pat
     run_quality_report(spark, str(source), str(tmp_path / "out"), str(tmp_path / "work"))
     profile = spark.read.option("header", True).csv(str(tmp_path / "out" / "dq_column_profile.csv"))
     assert {r.column_name: r.sample_value for r in profile.collect()} == {"VendorID": "1", "fare_amount": "20.5"}
+
+
+def test_long_partition_is_exported_as_several_files(spark, tmp_path):
+    path = str(tmp_path / "long")
+    export_csv(spark.range(0, 1_200_000, 1, 1), path)
+    sizes = [sum(1 for _ in open(f)) - 1 for f in glob.glob(f"{path}/part-*.csv")]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
+    found = read_csv_typed(spark, path, [("id", T.LongType())])
+    assert (found.count(), found.distinct().count()) == (1_200_000, 1_200_000)
