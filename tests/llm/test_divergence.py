@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from tripmart.llm import divergence
@@ -64,6 +65,14 @@ def test_source_divergence(spark, rows, monkeypatch, cells):
     assert len(found) == len(set(found)) and set(found) == expected(rows, 3, 4)
 
 
+def test_common_terms_are_fitted_on_few_documents():
+    texts, langs = pd.Series(["Tree tree a", "tree b", "", "tree a", "tree"]), pd.Series(["en", "en", "en", "en", "de"])
+    found = divergence.lang_terms(texts, langs, 2)
+    assert found["lines"].tolist() == ["en tree\nen tree\nen a", "en tree\nen b", "", "en tree\nen a", "de tree"]
+    assert [sorted(t.split("\n")) for t in found["seen"]] == [["en a", "en tree"], ["en b", "en tree"], [""], ["en a"],
+                                                             ["de tree"]]
+
+
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
 
