@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowcheck import assert_same_rows, duck_views, spark_rows
 from tripmart.plans import report_jobs as R
 from tripmart.plans import report_sql as S
 from tripmart.plans.report_jobs import run_quality_report
+from tripmart.schema import ORDINAL, SAMPLE_COLUMNS, TRIP_COLUMNS
 from tripmart.sources.sinks import export_csv, read_csv_typed
 
 CASES = [
@@ -121,3 +124,31 @@ def test_long_partition_is_exported_as_several_files(spark, tmp_path):
     assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
     found = read_csv_typed(spark, path, [("id", T.LongType())])
     assert (found.count(), found.distinct().count()) == (1_200_000, 1_200_000)
+
+
+def _sample_trip(place, fare=10.0, code=1, passengers=1.0, zone=4):
+    day = dt.datetime(2026, 1, 5)
+    return (place, 1, day.replace(hour=8), day.replace(hour=9), passengers, 2.0, 1.0, zone, 5, code, fare, 1.0, 0.0, 20.0)
+
+
+def test_sample_report_takes_the_raw_trips_once(spark, tmp_path):
+    types = dict(TRIP_COLUMNS)
+    schema = T.StructType([T.StructField(ORDINAL, T.LongType())] + [T.StructField(c, types[c]) for c in SAMPLE_COLUMNS])
+    trips = [_sample_trip(0), _sample_trip(1, fare=None), _sample_trip(2, code=None), _sample_trip(3),
+             _sample_trip(4, code=9, zone=None), _sample_trip(5, passengers=None), _sample_trip(6, code=None),
+             _sample_trip(7, fare=-1.0), _sample_trip(8, code=2)]
+    taken = spark.sparkContext.accumulator(0)
+
+    def take(_):
+        taken.add(1)
+        return True
+
+    rows = spark.createDataFrame(trips, schema).filter(F.udf(take, "boolean").asNondeterministic()(ORDINAL))
+    lookup = spark.createDataFrame([(1, "Credit card"), (2, "Cash")], "payment_type bigint, payment_name string")
+    report = R.build_sample_report(spark, rows, lookup, "made-up trips", str(tmp_path / "report"))
+    assert taken.value == len(trips)
+    found = report.orderBy("row_id").select("row_id", "payment_type", "PULocationID", "hour", "payment_name")
+    assert spark_rows(found) == [(1, 1, 4, 8, "Credit card"), (2, None, 4, 8, None), (3, 9, None, 8, None),
+                                 (4, 2, 4, 8, "Cash")]
+    none = R.build_sample_report(spark, rows.filter("false"), lookup, "no trips", str(tmp_path / "empty"))
+    assert none.columns == report.columns and none.count() == 0

sample_layout_report: clean the distinct rows that the quality report wrote

Symptom: The sample report read the raw trips twice and shuffled all their columns twice, once for the quality report and once to clean them.
Evidence: Over 0.08 GB of tables it read 39.4 million rows, shuffled 594 MB, took 0.50 GB of scratch disk and 922 CPU seconds a GB.
Fix: Cleaning starts from the distinct rows that the quality report has already written, so it only filters them; the second deduplication and its table are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1259 -> 912 s, shuffle 5.68 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 7.23 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5352 -> 3825 s, shuffle 33.04 -> 23.31 GB, spill 0.00 -> 0.00 GB, read 40.88 -> 43.40 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1163 -> 796 s, shuffle 5.67 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 7.26 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -134,7 +134,11 @@ def cleanse(df: DataFrame, policy: str = "pipeline", rules: list[Rule] | None =
     raise ValueError(f"unknown cleansing policy: {policy!r}")
 
 
-def audited_cleanse(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def audited_cleanse(df: DataFrame, rules: list[Rule] | None = None, distinct: bool = False) -> DataFrame:
+    """The ``audited`` policy. With ``distinct``, the rows are known to hold no
+    repeats (as those of ``quality_report.grouped_rows``), so none are looked for."""
+    if distinct:
+        return drop_violations(drop_missing_required(df), rules)
     return cleanse(df, "audited", rules)
 
 

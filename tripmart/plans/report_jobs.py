@@ -78,6 +78,7 @@ def quality_report_over(spark: SparkSession, df: DataFrame, source: str, out_dir
                         workdir: str, extra: DataFrame | None = None) -> DataFrame:
     """Write the profile CSV, the report JSON and the cleaned rows for ``df``
     under ``out_dir``; return the report as (section, measure, value) rows.
+    The distinct rows of ``df`` stay at ``workdir/groups``.
 
     ``extra`` optionally adds an ``ingest`` section (input_rows, rejected_rows).
     """
@@ -138,7 +139,8 @@ def build_sample_report(spark: SparkSession, rows: DataFrame, lookup: DataFrame,
     """
     work = scratch_path(spark, "sample_report")
     quality_report_over(spark, rows, source, out_dir, work)
-    cleaned = materialize(spark, audited_cleanse(rows), f"{work}/cleaned")
+    # The quality report has written the distinct rows with their first ordinals.
+    cleaned = audited_cleanse(spark.read.parquet(f"{work}/groups"), distinct=True)
     write_parquet(lookup, f"{out_dir}/payment_codes")
     write_parquet(revenue_pivot_long(cleaned), f"{out_dir}/summary_pivot")
     labels = lookup.select(F.col("payment_type").alias("_code"), "payment_name")
