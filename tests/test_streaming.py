@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowcheck import assert_same_rows, spark_rows
 from tripmart.operators.analytics import fact_quality_check
 from tripmart.operators.dimensional import DIMENSION_SPECS, FACT_COLUMNS, FACT_MEASURES, Star, star_view
 from tripmart.plans import star_jobs, stream_jobs
 from tripmart.plans.star import build_star
+from tripmart.schema import ORDINAL, TRIP_COLUMN_NAMES, TRIP_SCHEMA
 from tripmart.sources.parquet import read_trips
-from tripmart.streaming.incremental import DIMENSIONS
+from tripmart.streaming import incremental
+from tripmart.streaming.incremental import DIMENSIONS, IncrementalStar
 from tripmart.streaming.star_load import load_star_stream
 
 
@@ -142,3 +146,39 @@ def test_locations_are_numbered_file_by_file(spark, sf_small, tmp_path, files_pe
                          spark_rows(batch.dims[name].select(key, value)))
     kept = [c for c in FACT_COLUMNS if "location" not in c]
     assert_same_rows(spark_rows(streamed.fact().select(*kept)), spark_rows(batch.fact.select(*kept)))
+
+
+def _trips(spark, *codes):
+    """Made-up trips, in this order, with these payment, vendor and rate codes; equal codes make equal trips."""
+    day = dt.datetime(2026, 1, 5, 8)
+    rows = []
+    for place, (payment, vendor, rate) in enumerate(codes):
+        known = {"payment_type": payment, "VendorID": vendor, "RatecodeID": rate, "store_and_fwd_flag": "N",
+                 "tpep_pickup_datetime": day, "tpep_dropoff_datetime": day, "PULocationID": 4, "DOLocationID": 5}
+        rows.append((*[known.get(c, 1.0) for c in TRIP_COLUMN_NAMES], place))
+    return spark.createDataFrame(rows, T.StructType([*TRIP_SCHEMA, T.StructField(ORDINAL, T.LongType())]))
+
+
+def test_code_dimensions_come_from_the_combinations_of_codes(spark, tmp_path, monkeypatch):
+    built, build = [], incremental.build_dimension
+
+    def counted(rows, name, *args, **named):
+        built.append((name, rows.count()))
+        return build(rows, name, *args, **named)
+
+    monkeypatch.setattr(incremental, "build_dimension", counted)
+    star = IncrementalStar(spark, str(tmp_path / "state"))
+    trips = _trips(spark, (2, 1, 1.0), (2, 1, 1.0), (None, 7, 7.0), (1, 2, 1.0), (2, 2, 5.0))
+    later = trips.withColumn("tpep_dropoff_datetime", F.expr("tpep_dropoff_datetime + interval 1 minute"))
+    star.apply(trips.union(later.withColumn(ORDINAL, F.col(ORDINAL) + 5)), 0)
+    assert dict(built) == {"payment_dim": 3, "vendor_dim": 3, "rate_dim": 3, "datetime_dim": 6, "location_dim": 6}
+    star.apply(_trips(spark, (3, 1, 1.0), (2, 1, 1.0), (1, 6, 5.0), (3, 1, None)), 1)
+    star.apply(trips.filter("false"), 2)
+
+    def keys(name):
+        return {value: key for key, value in spark_rows(star.dimension(name).select(*DIMENSION_SPECS[name]))}
+
+    assert keys("payment_dim") == {2: 1, 1: 2, 3: 3}
+    assert keys("vendor_dim") == {1: 1, 2: 2, 6: 3}
+    assert keys("rate_dim") == {1.0: 1, 5.0: 2}
+    assert star.fact().count() == 8

@@ -5,6 +5,8 @@ number (``<root>/<table>/batch=<n>``):
 
 * ``seen``: the distinct cleansed rows first seen in each batch, so a row
   identical to any earlier row is dropped even when it came in another file;
+* ``codes``: each batch's combinations of payment, vendor and rate codes with
+  their first ordinals, from which those three dimensions are built;
 * ``payment_dim`` ... ``rate_dim``: dimension rows added by each batch;
 * ``keys``: the highest key of each dimension after each batch;
 * ``fact_table``: fact rows added by each batch;
@@ -30,7 +32,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rounding import ratio_rounded
 from tripmart.operators.cleansing import cleanse, data_columns
-from tripmart.operators.dimensional import SMALL_DIMENSION_ROWS, build_dimension, fact_table
+from tripmart.operators.dimensional import DIMENSION_SPECS, SMALL_DIMENSION_ROWS, build_dimension, fact_table
+from tripmart.schema import ORDINAL
 from tripmart.session import int_setting
 from tripmart.sources.parquet import FILE_SHIFT
 
@@ -40,6 +43,8 @@ DATE_PART = "pickup_date"
 BY_DATE = {"seen", "datetime_dim"}
 
 DIMENSIONS = ["payment_dim", "datetime_dim", "location_dim", "vendor_dim", "rate_dim"]
+# Dimensions of a few codes, whose first rows are found in one pass.
+CODE_DIMENSIONS = ["payment_dim", "vendor_dim", "rate_dim"]
 
 QUALITY_COUNTS = ["total_rows", "negative_fare_count", "zero_distance_count",
                   "missing_or_zero_passengers", "inconsistent_totals", "anomalous_rows"]
@@ -99,6 +104,8 @@ class IncrementalStar:
             cols = data_columns(cleansed)
             cleansed = cleansed.join(seen.select(*cols), cols, "left_anti")
         new_rows = self._write(cleansed, "seen", batch)
+        codes = new_rows.groupBy(*[DIMENSION_SPECS[name][1] for name in CODE_DIMENSIONS])
+        codes = self._write(codes.agg(F.min(ORDINAL).alias(ORDINAL)), "codes", batch)
 
         dims: dict[str, DataFrame] = {}
         small: set[str] = set()
@@ -107,10 +114,12 @@ class IncrementalStar:
         for name in DIMENSIONS:
             existing = self._before(name, batch, dates)
             start = 1 + self._top_key(name, batch)
-            added = self._write(build_dimension(new_rows, name, start, existing, file_shift=FILE_SHIFT), name, batch)
-            tops.append((name, start - 1 + added.count()))
+            firsts = codes if name in CODE_DIMENSIONS else new_rows
+            added = self._write(build_dimension(firsts, name, start, existing, file_shift=FILE_SHIFT), name, batch)
+            n_added = added.count()
+            tops.append((name, start - 1 + n_added))
             dims[name] = added if existing is None else existing.unionByName(added)
-            if dims[name].count() <= limit:
+            if n_added + (0 if existing is None else existing.count()) <= limit:
                 small.add(name)
         self._write(self.spark.createDataFrame(tops, "dimension string, max_key bigint"), "keys", batch)
         fact = self._write(fact_table(new_rows, dims, small), "fact_table", batch)
