@@ -182,3 +182,23 @@ def test_code_dimensions_come_from_the_combinations_of_codes(spark, tmp_path, mo
     assert keys("vendor_dim") == {1: 1, 2: 2, 6: 3}
     assert keys("rate_dim") == {1.0: 1, 5.0: 2}
     assert star.fact().count() == 8
+
+
+def test_first_batch_is_read_once(spark, tmp_path):
+    taken = spark.sparkContext.accumulator(0)
+
+    def take(_):
+        taken.add(1)
+        return True
+
+    trips = _trips(spark, (2, 1, 1.0), (2, 1, 1.0), (None, 7, 7.0), (1, 2, 1.0))
+    star = IncrementalStar(spark, str(tmp_path / "state"))
+    star.apply(trips.filter(F.udf(take, "boolean").asNondeterministic()(ORDINAL)), 0)
+    assert taken.value == 4
+    star.apply(trips, 0)  # again, as after a failure
+    next_day = _trips(spark, (3, 1, 1.0)).withColumn(
+        "tpep_pickup_datetime", F.expr("tpep_pickup_datetime + interval 1 day"))
+    star.apply(trips.unionByName(next_day.withColumn(ORDINAL, F.lit(4).cast("bigint"))), 1)
+    assert star.fact().count() == 3
+    assert [sorted(r.asDict()[DIMENSION_SPECS[n][0]] for r in star.dimension(n).collect()) for n in DIMENSIONS] == [
+        [1, 2, 3], [1, 2], [1, 2], [1, 2], [1]]

@@ -86,19 +86,21 @@ class IncrementalStar:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _top_key(self, name: str, batch: int) -> int:
+    def _top_keys(self, batch: int) -> dict[str, int]:
+        """The highest key of each dimension before ``batch``; none before the first batch."""
         keys = self._before("keys", batch)
         if keys is None:
-            return 0
-        top = keys.filter(F.col("dimension") == name).agg(F.max("max_key")).first()[0]
-        return int(top or 0)
+            return {}
+        return {name: top for name, top in keys.groupBy("dimension").agg(F.max("max_key")).collect()}
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Fold one batch of raw trip rows in. Their ordinals tell the file too (see
         ``with_file_ordinal``), so that location ids are numbered file by file."""
         cleansed = cleanse(rows, "pipeline")
-        # The batch's pickup dates: at most one row per calendar day.
-        dates = [r[0] for r in cleansed.select(F.to_date(PICKUP)).distinct().collect()]
+        before = self._top_keys(batch)
+        # The batch's pickup dates, at most one row per calendar day, tell which history to read.
+        # The first batch has none, so its rows aren't read for them.
+        dates = [r[0] for r in cleansed.select(F.to_date(PICKUP)).distinct().collect()] if before else None
         seen = self._before("seen", batch, dates)
         if seen is not None:
             cols = data_columns(cleansed)
@@ -113,7 +115,7 @@ class IncrementalStar:
         tops = []
         for name in DIMENSIONS:
             existing = self._before(name, batch, dates)
-            start = 1 + self._top_key(name, batch)
+            start = 1 + before.get(name, 0)
             firsts = codes if name in CODE_DIMENSIONS else new_rows
             added = self._write(build_dimension(firsts, name, start, existing, file_shift=FILE_SHIFT), name, batch)
             n_added = added.count()
