@@ -131,6 +131,29 @@ def _sample_trip(place, fare=10.0, code=1, passengers=1.0, zone=4):
     return (place, 1, day.replace(hour=8), day.replace(hour=9), passengers, 2.0, 1.0, zone, 5, code, fare, 1.0, 0.0, 20.0)
 
 
+def _counted(rows, taken):
+    """``rows``, adding one to the accumulator ``taken`` whenever a row is taken."""
+    def take(_):
+        taken.add(1)
+        return True
+
+    return rows.filter(F.udf(take, "boolean").asNondeterministic()(ORDINAL))
+
+
+def test_revenue_pivot_takes_the_trips_once(spark):
+    day = dt.datetime(2026, 1, 5, 8)
+    trips = [(0, day, 1, 2.5), (1, day, 1, None), (2, day, 9, 4.0), (3, day, None, 5.0), (4, None, 1, 1.25),
+             (5, day.replace(hour=9), 2, None), (6, day.replace(hour=10), None, 7.0)]
+    rows = spark.createDataFrame(
+        trips, f"{ORDINAL} bigint, tpep_pickup_datetime timestamp_ntz, payment_type bigint, total_amount double")
+    taken = spark.sparkContext.accumulator(0)
+    cells = {(r.hour, r.column_name): r.amount for r in R.revenue_pivot_long(_counted(rows, taken)).collect()}
+    assert taken.value == len(trips)
+    assert cells == {(hour, name): amount for hour, *amounts in ((None, 1.25, 0, 1.25), (8, 2.5, 0, 2.5), (9, 0, 0, 0))
+                     for name, amount in zip(("Credit card", "Cash", "Grand Total"), amounts)}
+    assert R.revenue_pivot_long(rows.filter("false")).count() == 0
+
+
 def test_sample_report_takes_the_raw_trips_once(spark, tmp_path):
     types = dict(TRIP_COLUMNS)
     schema = T.StructType([T.StructField(ORDINAL, T.LongType())] + [T.StructField(c, types[c]) for c in SAMPLE_COLUMNS])
@@ -138,12 +161,7 @@ def test_sample_report_takes_the_raw_trips_once(spark, tmp_path):
              _sample_trip(4, code=9, zone=None), _sample_trip(5, passengers=None), _sample_trip(6, code=None),
              _sample_trip(7, fare=-1.0), _sample_trip(8, code=2)]
     taken = spark.sparkContext.accumulator(0)
-
-    def take(_):
-        taken.add(1)
-        return True
-
-    rows = spark.createDataFrame(trips, schema).filter(F.udf(take, "boolean").asNondeterministic()(ORDINAL))
+    rows = _counted(spark.createDataFrame(trips, schema), taken)
     lookup = spark.createDataFrame([(1, "Credit card"), (2, "Cash")], "payment_type bigint, payment_name string")
     report = R.build_sample_report(spark, rows, lookup, "made-up trips", str(tmp_path / "report"))
     assert taken.value == len(trips)

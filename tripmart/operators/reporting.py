revenue_pivot: sum and find the labels in one pass

Symptom: The hour-by-payment pivot, which sample_layout_report and trip_report write too, read its rows a second time only to see which payment labels occur.
Evidence: revenue_pivot over 0.01 GB of trips read 640,000 rows for 320,000 trips, with 9 exchanges and 495 CPU seconds a GB.
Fix: One aggregation by hour sums each label; labels that occur nowhere and the hourly totals are found from those few sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1259 -> 912 s, shuffle 5.68 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 7.23 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5352 -> 3825 s, shuffle 33.04 -> 23.31 GB, spill 0.00 -> 0.00 GB, read 40.88 -> 43.40 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1163 -> 796 s, shuffle 5.67 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 7.26 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -2,13 +2,16 @@
 
 The pivot has a fixed, small set of label columns (the payment code list),
 so it is one aggregation by hour with one conditional sum per label, then
-unpivoted. Only labels that occur in the data appear, found by a join with
-the distinct observed labels (at most one row per code-list entry).
+unpivoted. Only labels that occur in the data appear, found among those sums,
+so that the rows are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.labels import decode_labels
@@ -37,18 +40,15 @@ def revenue_pivot_long(cleaned: DataFrame, labels: dict | None = None,
         decode_labels("payment_type", labels, "bigint").alias("label"),
         cents("total_amount").alias("_t"),
     ).filter(F.col("label").isNotNull())
-    wide = labeled.groupBy("hour").pivot("label", names).agg(F.coalesce(F.sum("_t"), F.lit(0)))
-    cells = wide.select(
-        "hour", *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(n) for n in names]
-    ).unpivot("hour", names, "column_name", "_units")
-    observed = F.broadcast(labeled.select(F.col("label").alias("column_name")).distinct())
-    kept = cells.join(observed, "column_name")
-    totals = kept.groupBy("hour").agg(F.sum("_units").alias("_units")) \
-        .withColumn("column_name", F.lit(GRAND_TOTAL))
-    both = kept.select("hour", "column_name", "_units").unionByName(
-        totals.select("hour", "column_name", "_units"))
-    return both.select(F.col("hour").cast("int"), "column_name",
-                       cents_to_amount("_units").alias("amount"))
+    # NULL where no row of the hour has the label.
+    wide = labeled.groupBy("hour").agg(*[
+        F.sum(F.when(F.col("label") == n, F.coalesce("_t", F.lit(0)))).alias(n) for n in names])
+    total = reduce(add, [F.coalesce(F.col(f"`{n}`"), F.lit(0)) for n in names])
+    cells = wide.withColumn(GRAND_TOTAL, total).unpivot("hour", [*names, GRAND_TOTAL], "column_name", "_units")
+    # At most one row per hour and label is left to look for labels that occur nowhere.
+    occurs = F.max("_units").over(Window.partitionBy("column_name")).isNotNull()
+    return cells.withColumn("_occurs", occurs).filter("_occurs").select(
+        F.col("hour").cast("int"), "column_name", cents_to_amount(F.coalesce("_units", F.lit(0))).alias("amount"))
 
 
 def revenue_pivot_wide(cleaned: DataFrame, labels: dict | None = None,
